@@ -73,9 +73,17 @@ def read_raw_table(spark: SparkSession, path: str, svc: TripService) -> DataFram
     return table.select(*svc.raw_schema.names)
 
 
-def keyed_batch(files: DataFrame, svc: TripService) -> DataFrame:
-    """Rows of monthly files, stamped with file name, file month, fingerprint and pickup month."""
-    stamped = files.withColumn("filename", source_file_name())
+def keyed_batch(files: DataFrame, svc: TripService, file_col: str | None = None) -> DataFrame:
+    """Rows of monthly files, stamped with file name, file month, fingerprint and pickup month.
+
+    The file name comes from the scan's file metadata, or from ``file_col`` when the rows
+    already carry it (as micro-batches of a stream do).
+    """
+    name = (F.regexp_replace(F.col(file_col), r"\.gz$", "") if file_col
+            else source_file_name())
+    stamped = files.withColumn("filename", name)
+    if file_col:
+        stamped = stamped.drop(file_col)
     stamped = stamped.withColumn("__file_month", file_month("filename"))
     keyed = with_row_fingerprint(stamped, svc)
     return keyed.withColumn(MONTH_PARTITION, F.date_format(svc.pickup_col, "yyyy-MM"))
@@ -130,7 +138,7 @@ def loaded_files(spark: SparkSession, raw_path: str) -> set[str]:
         raise
 
 
-def _record_loaded(spark: SparkSession, raw_path: str, names: list[str]) -> None:
+def record_loaded(spark: SparkSession, raw_path: str, names: list[str]) -> None:
     rows = [(n,) for n in names]
     spark.createDataFrame(rows, "filename string").coalesce(1) \
         .write.mode("append").parquet(_log_path(raw_path))
@@ -151,7 +159,7 @@ def load_files(spark: SparkSession, csv_paths: list[str], raw_path: str, svc: Tr
     if todo:
         files = read_csv_positional(spark, todo, svc.load_schema, validate_all_columns=False)
         merge_insert_only(spark, first_file_rows(keyed_batch(files, svc)), raw_path, svc)
-        _record_loaded(spark, raw_path, [posixpath.basename(p).removesuffix(".gz") for p in todo])
+        record_loaded(spark, raw_path, [posixpath.basename(p).removesuffix(".gz") for p in todo])
     return read_raw_table(spark, raw_path, svc)
 
 

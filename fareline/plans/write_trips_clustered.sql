@@ -1,0 +1 @@
+SELECT *, CAST(tpep_pickup_datetime AS DATE) AS pickup_date FROM yellow_tripdata
