@@ -74,7 +74,7 @@ def plain_number_text(c: str | Column) -> Column:
     the double; a magnitude beyond that range falls back to Spark's own text.
     """
     dec = col_of(c).try_cast(DecimalType(38, 18)).cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(dec, r"0+$", ""), r"\.$", "")
+    trimmed = F.rtrim(F.rtrim(dec, F.lit("0")), F.lit("."))
     return F.when(col_of(c).isNull(), F.lit(None).cast("string")).otherwise(
         F.coalesce(trimmed, col_of(c).cast("string")))
 

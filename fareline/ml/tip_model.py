@@ -27,6 +27,7 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.regression import LinearRegression
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,7 +85,19 @@ def _known_level_stage(labels: list[list[str]]) -> SQLTransformer:
 
 def fit_tip_model(train: DataFrame, reg_param: float = 0.0,
                   elastic_net: float = 0.0) -> PipelineModel:
-    """Fit the tip model on labelled feature rows."""
+    """Fit the tip model on labelled feature rows.
+
+    The rows are read three times (levels, means, normal equations), so they are kept in
+    executor memory, spilling to disk, while fitting.
+    """
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _fit(train, reg_param, elastic_net)
+    finally:
+        train.unpersist()
+
+
+def _fit(train: DataFrame, reg_param: float, elastic_net: float) -> PipelineModel:
     prep = _prep_stage()
     prepped = prep.transform(train)
     found = StringIndexer(inputCols=[_level(c) for c in CATEGORICAL_FEATURES],
@@ -180,11 +193,12 @@ def evaluate(model: PipelineModel, rows: DataFrame) -> DataFrame:
         (1 - F.col("__var_e") / F.col("__var_y")).alias("explained_variance"))
 
 
-def _weight_of(level: Column, weights: dict[str, float]) -> Column:
-    pairs = []
-    for lvl, w in weights.items():
-        pairs += [F.lit(lvl), F.lit(float(w))]
-    return F.coalesce(F.element_at(F.create_map(*pairs), level), F.lit(0.0))
+def _weight_of(feature: str, terms: ModelTerms) -> Column:
+    """Weight of each row's level of a text feature, looked up by the level's index in a
+    literal array (constant time per row)."""
+    by_index = F.array(*[F.lit(float(terms.categorical[feature][lvl]))
+                         for lvl in terms.labels[feature]])
+    return F.element_at(by_index, F.col(_index(feature)).cast("int") + 1)
 
 
 def explain_predictions(model: PipelineModel, rows: DataFrame, train: DataFrame,
@@ -200,15 +214,15 @@ def explain_predictions(model: PipelineModel, rows: DataFrame, train: DataFrame,
     terms = model_terms(model)
     scored = predict(model, rows, keep_work_columns=True)
     train_scored = predict(model, train, keep_work_columns=True)
-    expected = train_scored.agg(*[F.avg(_weight_of(F.col(_known(c)), terms.categorical[c]))
-                                  .alias(c) for c in CATEGORICAL_FEATURES]).collect()[0]
+    expected = train_scored.agg(*[F.avg(_weight_of(c, terms)).alias(c)
+                                  for c in CATEGORICAL_FEATURES]).collect()[0]
     baseline = (terms.intercept + sum(terms.numeric[c] * terms.means[c] for c in NUMERIC_FEATURES)
                 + sum(float(expected[c]) for c in CATEGORICAL_FEATURES))
     attr = {}
     for c in NUMERIC_FEATURES:
         attr[c] = F.lit(terms.numeric[c]) * (F.col(_imputed(c)) - F.lit(terms.means[c]))
     for c in CATEGORICAL_FEATURES:
-        attr[c] = _weight_of(F.col(_known(c)), terms.categorical[c]) - F.lit(float(expected[c]))
+        attr[c] = _weight_of(c, terms) - F.lit(float(expected[c]))
     ranked = F.sort_array(F.array(*[
         F.struct(F.abs(a).alias("k"), F.lit(c).alias("feature"), a.alias("attribution"))
         for c, a in attr.items()]), asc=False)

@@ -12,13 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions.columns import file_month
-from fareline.sources.layouts import partition_stats, read_day_range, write_by_day, write_periods
+from fareline.sources.layouts import (
+    partition_stats,
+    read_day_range,
+    read_day_table,
+    write_by_day,
+    write_periods,
+)
 from fareline.sources.tables import read_table
 from fareline.storage import fresh_location
 
 PARTITIONED_TABLE = "yellow_tripdata_partitioned"
 CLUSTERED_TABLE = "yellow_tripdata_clustered"
 
+# Day-partitioned tables written in this application, by (application id, input folder).
+_STORED: dict[tuple[str, str], str] = {}
+
 
 def store_trips_by_day(spark: SparkSession, trips: DataFrame, path: str,
                        cluster_by: list[str] | None = None,
@@ -44,8 +53,19 @@ def _yellow(spark, d):
 
 
 def run_write_trips_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store_trips_by_day(spark, _yellow(spark, tables_dir),
-                              fresh_location(spark, PARTITIONED_TABLE))
+    path = fresh_location(spark, PARTITIONED_TABLE)
+    stored = store_trips_by_day(spark, _yellow(spark, tables_dir), path)
+    _STORED[(spark.sparkContext.applicationId, tables_dir)] = path
+    return stored
+
+
+def partitioned_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day-partitioned yellow table, written once per application and then reused."""
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _STORED:
+        return run_write_trips_partitioned(spark, tables_dir)
+    schema = _yellow(spark, tables_dir).schema
+    return read_day_table(spark, _STORED[key], schema)
 
 
 def run_write_trips_clustered(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,10 +83,10 @@ def run_write_trips_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_pruned_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """June 2019 read from the day-partitioned table."""
-    table = run_write_trips_partitioned(spark, tables_dir)
+    table = partitioned_table(spark, tables_dir)
     return read_day_range(table, "2019-06-01", "2019-06-30", require_range=True)
 
 
 def run_partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table = run_write_trips_partitioned(spark, tables_dir)
+    table = partitioned_table(spark, tables_dir)
     return partition_stats(table, PARTITIONED_TABLE)
