@@ -108,7 +108,8 @@ def merge_insert_only(spark: SparkSession, batch: DataFrame, raw_path: str,
     """Append the rows of ``batch`` whose fingerprint the raw table lacks; return how many.
 
     Only the target's key column is read, and only in the pickup months present in the
-    batch (a short list, computed by an aggregate).
+    batch (a short list, computed by an aggregate). The distinct keys are hash-partitioned
+    once and the anti join reuses that partitioning.
     """
     target = spark.read.schema(raw_table_schema(svc)).parquet(raw_path)
     months = [r[0] for r in batch.select(MONTH_PARTITION).distinct().collect()]
@@ -116,7 +117,8 @@ def merge_insert_only(spark: SparkSession, batch: DataFrame, raw_path: str,
     in_months = F.col(MONTH_PARTITION).isin(known) if known else F.lit(False)
     if len(known) < len(months):
         in_months = in_months | F.col(MONTH_PARTITION).isNull()
-    keys = target.where(in_months).select("unique_row_id")
+    # Distinct keys: a fingerprint stored many times is one row on the build side.
+    keys = target.where(in_months).select("unique_row_id").distinct()
     new = batch.join(keys, "unique_row_id", "left_anti")
     out = new.select(*svc.raw_schema.names, MONTH_PARTITION)
     out.write.mode("append").partitionBy(MONTH_PARTITION).parquet(raw_path)

@@ -23,16 +23,16 @@ def write_by_day(df: DataFrame, path: str, ts_col: str, day_col: str = DAY_COLUM
     """Store ``df`` partitioned by the calendar day of ``ts_col``, replacing earlier content,
     and read the stored table back.
 
-    Rows are range-partitioned on (day, cluster keys, timestamp) before writing: each task
-    receives a contiguous run of days, so every day ends up in few files, and a day holding
-    a large share of the rows is split over several tasks instead of one. With
-    ``cluster_by`` (up to four keys) every file is sorted by day then the keys, NULLs first.
+    Rows are rebalanced by day before writing: every day's rows meet in one task, so each
+    day is written as one file, while adaptive execution splits a day holding a large share
+    of the rows over several tasks and packs small days together. Unlike range
+    partitioning this needs no sampling pass over the input. With ``cluster_by`` (up to four
+    keys) every file is sorted by day then the keys, NULLs first.
     """
     keys = list(cluster_by or [])
     if len(keys) > 4:
         raise ValueError("at most four cluster keys are supported")
-    laid = _with_day(df, ts_col, day_col)
-    laid = laid.repartitionByRange(F.col(day_col), *[F.col(k) for k in keys], F.col(ts_col))
+    laid = _with_day(df, ts_col, day_col).hint("rebalance", day_col)
     laid = laid.sortWithinPartitions(day_col, *keys)
     laid.write.mode("overwrite").partitionBy(day_col).parquet(path)
     return read_day_table(df.sparkSession, path, df.schema, day_col)
