@@ -37,20 +37,36 @@ def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, columns: list[str],
-                    probabilities: tuple[float, ...] = QUARTILES) -> DataFrame:
+                    probabilities: tuple[float, ...] = QUARTILES,
+                    buckets: int = 256) -> DataFrame:
     """Exact quantiles by linear interpolation between the sorted values at position
     ``p * (count - 1)``, one row per column with ``q<100p>`` columns.
 
-    Values are first reduced to (value, frequency) pairs with a partial aggregate, so the
-    ordered pass per column sees distinct values only, not rows.
+    No task ever sorts a whole column. Values are reduced to (value, frequency) pairs with a
+    partial aggregate; the distinct values of each column are cut into ``buckets`` ranges at
+    approximate quantiles of the distinct values (a bounded-memory sketch); exact running
+    counts come from per-bucket totals (at most ``buckets`` rows per column) plus a sort
+    inside each bucket only.
     """
     long = _long_values(df, columns)
     freq = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("freq"))
-    w = Window.partitionBy("column_name").orderBy("value")
-    cum = freq.withColumn("upto", F.sum("freq").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    cuts = [i / buckets for i in range(1, buckets)]
+    bounds = freq.groupBy("column_name").agg(
+        F.percentile_approx("value", cuts, 10 * buckets).alias("__bounds"))
+    bucketed = freq.join(F.broadcast(bounds), "column_name").withColumn(
+        "__bucket", F.size(F.filter("__bounds", lambda b: b < F.col("value")))).drop("__bounds")
+    totals = bucketed.groupBy("column_name", "__bucket").agg(F.sum("freq").alias("__total"))
+    by_bucket = Window.partitionBy("column_name").orderBy("__bucket")
+    offsets = totals.select(
+        "column_name", "__bucket",
+        F.coalesce(F.sum("__total").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("__offset"),
+        F.sum("__total").over(Window.partitionBy("column_name")).alias("n"))
+    within = Window.partitionBy("column_name", "__bucket").orderBy("value")
+    cum = (bucketed.join(F.broadcast(offsets), ["column_name", "__bucket"])
+           .withColumn("upto", F.col("__offset")
+                       + F.sum("freq").over(within.rowsBetween(Window.unboundedPreceding, 0))))
     cum = cum.withColumn("before", F.col("upto") - F.col("freq"))
-    n = F.max("upto").over(Window.partitionBy("column_name"))
-    cum = cum.withColumn("n", n)
     picks = []
     for i, p in enumerate(probabilities):
         pos = F.lit(p) * (F.col("n") - 1)
