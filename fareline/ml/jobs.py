@@ -34,7 +34,7 @@ from fareline.ml.tip_model import (
     tune,
 )
 from fareline.sources.tables import read_table, replace_table
-from fareline.storage import fresh_location
+from fareline.storage import application_key, fresh_location
 
 _MODELS: dict[tuple[str, str], tuple[PipelineModel, str]] = {}
 
@@ -58,7 +58,7 @@ def eval_rows(spark, tables_dir):
 def trained_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, str]:
     """The tip model for a folder of tables, trained once per application and saved under
     the name ``tip_model`` in the shared folder; returns the model and where it is saved."""
-    key = (spark.sparkContext.applicationId, tables_dir)
+    key = (application_key(spark), tables_dir)
     if key not in _MODELS:
         model = fit_tip_model(train_rows(spark, tables_dir))
         path = f"{fresh_location(spark, 'models')}/tip_model"

@@ -20,7 +20,7 @@ from fareline.sources.layouts import (
     write_periods,
 )
 from fareline.sources.tables import read_table
-from fareline.storage import fresh_location
+from fareline.storage import application_key, fresh_location
 
 PARTITIONED_TABLE = "yellow_tripdata_partitioned"
 CLUSTERED_TABLE = "yellow_tripdata_clustered"
@@ -55,13 +55,13 @@ def _yellow(spark, d):
 def run_write_trips_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_location(spark, PARTITIONED_TABLE)
     stored = store_trips_by_day(spark, _yellow(spark, tables_dir), path)
-    _STORED[(spark.sparkContext.applicationId, tables_dir)] = path
+    _STORED[(application_key(spark), tables_dir)] = path
     return stored
 
 
 def partitioned_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The day-partitioned yellow table, written once per application and then reused."""
-    key = (spark.sparkContext.applicationId, tables_dir)
+    key = (application_key(spark), tables_dir)
     if key not in _STORED:
         return run_write_trips_partitioned(spark, tables_dir)
     schema = _yellow(spark, tables_dir).schema

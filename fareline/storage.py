@@ -13,9 +13,9 @@ from pyspark.sql import SparkSession
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; raises when the session has none."""
-    root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder all executors share")
@@ -27,6 +27,11 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/fareline/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def application_key(spark: SparkSession) -> str:
+    """Identifies the running Spark application, for results reused within it."""
+    return spark.conf.get("spark.app.id", None) or str(id(spark))
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a Parquet input table inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
