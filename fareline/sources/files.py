@@ -20,8 +20,12 @@ def source_file_name(strip_gz: bool = True) -> Column:
     return F.regexp_replace(name, r"\.gz$", "") if strip_gz else name
 
 
-def _typed(name: str, to: DataType) -> Column:
+def _typed(name: str, to: DataType, strict: bool = True) -> Column:
     c = F.col(f"`{name}`")
+    if not strict:
+        if isinstance(to, IntegralType):
+            return c.try_cast(DecimalType(38, 9)).try_cast(to)
+        return c.try_cast(to)
     if isinstance(to, IntegralType):
         # Whole numbers written with a fraction ('1.0') are accepted; '1.5' or 'abc' fail.
         dec = strict_cast(c, DecimalType(38, 9), name)
@@ -35,16 +39,18 @@ def _typed(name: str, to: DataType) -> Column:
 
 
 def read_csv_by_name(spark: SparkSession, paths: list[str] | str,
-                     types: dict[str, DataType] = BY_NAME_TYPES) -> DataFrame:
+                     types: dict[str, DataType] = BY_NAME_TYPES,
+                     strict: bool = True) -> DataFrame:
     """Read CSV files with a header, binding columns by exact header name.
 
-    Declared columns are typed (a value that does not parse is an error, an empty field is
-    NULL); a declared name absent from the files is ignored; undeclared columns stay text.
-    Files read together share one header.
+    Declared columns are typed: a value that does not parse is an error (with
+    ``strict=False`` it becomes NULL instead) and an empty field is NULL. A declared name
+    absent from the files is ignored; undeclared columns stay text. Files read together
+    share one header.
     """
     raw = (spark.read.option("header", True).option("inferSchema", False)
            .option("mode", "FAILFAST").csv(paths))
-    return raw.select(*[_typed(c, types[c]).alias(c) if c in types else F.col(f"`{c}`")
+    return raw.select(*[_typed(c, types[c], strict).alias(c) if c in types else F.col(f"`{c}`")
                         for c in raw.columns])
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareline.storage import table_path
@@ -20,11 +21,18 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def replace_table(df: DataFrame, path: str, name: str | None = None,
-                  partition_by: list[str] | None = None) -> DataFrame:
+                  partition_by: list[str] | None = None,
+                  columns: list[tuple[str, str]] | None = None) -> DataFrame:
     """Store ``df`` as a Parquet table at ``path``, replacing earlier content; read it back.
 
-    With ``name``, the stored table is also registered as a temporary view of that name.
+    With ``columns`` (name, type) pairs, the query's columns are renamed and cast by position
+    first. With ``name``, the stored table is also registered as a temporary view of that name.
     """
+    if columns:
+        if len(columns) != len(df.columns):
+            raise ValueError(f"{len(columns)} column definitions for {len(df.columns)} columns")
+        df = df.toDF(*[c for c, _ in columns]).select(
+            *[F.col(f"`{c}`").cast(t).alias(c) for c, t in columns])
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -163,3 +163,18 @@ def test_audit_counts(spark, files, scratch):
     assert (feb["file_rows"], feb["stored_rows"], feb["duplicate_rows"]) == (2, 1, 0)
     assert jan["file_bytes"] > 0
     assert with_row_fingerprint(yellow(spark, {}), YELLOW).count() == 1
+
+
+def test_lenient_read_turns_bad_values_into_nulls(spark, scratch):
+    bad = write(scratch, "lenient.csv", [line(vendor="abc", fare="x"), line(vendor="2.0")])
+    rows = read_csv_by_name(spark, [bad], strict=False).orderBy("VendorID").collect()
+    assert [r["VendorID"] for r in rows] == [None, 2]
+    assert rows[0]["fare_amount"] is None
+
+
+def test_replace_table_renames_and_types_by_position(spark, scratch):
+    from fareline.sources.tables import replace_table
+    df = spark.createDataFrame([(1, "12.75")], "a int, b string")
+    out = replace_table(df, os.path.join(scratch, "t"), columns=[("id", "bigint"), ("fare", "decimal(38,9)")])
+    assert out.dtypes == [("id", "bigint"), ("fare", "decimal(38,9)")]
+    assert float(out.collect()[0]["fare"]) == 12.75
