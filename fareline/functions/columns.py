@@ -69,14 +69,20 @@ def strict_cast(c: str | Column, to: DataType, name: str | None = None) -> Colum
 def plain_number_text(c: str | Column) -> Column:
     """Text of a double in plain decimal: no exponent, no trailing zeros, no trailing point.
 
-    12.0 gives '12', 12.5 gives '12.5', 0.0 gives '0', 1e-7 gives '0.0000001'. The value goes
-    through ``decimal(38,18)``, whose conversion keeps the shortest decimal that round-trips
-    the double; a magnitude beyond that range falls back to Spark's own text.
+    12.0 gives '12', 12.5 gives '12.5', 0.0 and -0.0 give '0', 1e-7 gives '0.0000001'.
+    Spark prints a double as its shortest round-trip decimal, with an exponent only outside
+    [0.001, 10^7); those few values go through ``decimal(38,18)``, whose conversion keeps
+    the same digits, and a magnitude beyond that range keeps Spark's own text.
     """
-    dec = col_of(c).try_cast(DecimalType(38, 18)).cast("string")
-    trimmed = F.rtrim(F.rtrim(dec, F.lit("0")), F.lit("."))
-    return F.when(col_of(c).isNull(), F.lit(None).cast("string")).otherwise(
-        F.coalesce(trimmed, col_of(c).cast("string")))
+    x = col_of(c)
+    text = x.cast("string")
+    via_decimal = x.try_cast(DecimalType(38, 18)).cast("string")
+    via_decimal = F.rtrim(F.rtrim(via_decimal, F.lit("0")), F.lit("."))
+    return (F.when(x.isNull(), F.lit(None).cast("string"))
+            .when(x == 0, F.lit("0"))
+            .when(text.contains("E"), F.coalesce(via_decimal, text))
+            .when(text.endswith(".0"), text.substr(F.lit(1), F.length(text) - 2))
+            .otherwise(text))
 
 
 def value_text(c: str | Column, dtype: DataType) -> Column:

@@ -84,7 +84,8 @@ def keyed_batch(files: DataFrame, svc: TripService, file_col: str | None = None)
     stamped = files.withColumn("filename", name)
     if file_col:
         stamped = stamped.drop(file_col)
-    stamped = stamped.withColumn("__file_month", file_month("filename"))
+    stamped = stamped.withColumn(
+        "__file_month", F.regexp_replace(file_month("filename"), "-", "").cast("int"))
     keyed = with_row_fingerprint(stamped, svc)
     return keyed.withColumn(MONTH_PARTITION, F.date_format(svc.pickup_col, "yyyy-MM"))
 
@@ -103,24 +104,33 @@ def first_file_rows(batch: DataFrame) -> DataFrame:
     return batch.join(first, cond, "left_semi")
 
 
-def merge_insert_only(spark: SparkSession, batch: DataFrame, raw_path: str,
-                      svc: TripService) -> None:
-    """Append the rows of ``batch`` whose fingerprint the raw table lacks; return how many.
+def pickup_months(rows: DataFrame) -> list[str | None]:
+    """Distinct pickup months ('yyyy-MM', NULL for rows without a pickup time) of keyed rows;
+    one entry per calendar month, so the list is short."""
+    return [r[0] for r in rows.select(MONTH_PARTITION).distinct().collect()]
+
 
-    Only the target's key column is read, and only in the pickup months present in the
-    batch (a short list, computed by an aggregate). The distinct keys are hash-partitioned
-    once and the anti join reuses that partitioning.
+def merge_insert_only(spark: SparkSession, batch: DataFrame, raw_path: str,
+                      svc: TripService, months: list[str | None] | None = None) -> None:
+    """Append the rows of ``batch`` whose fingerprint the raw table lacks.
+
+    Only the target's key column is read, and only in the pickup months of the batch
+    (``months``, computed from the batch when not given): a fingerprint contains the pickup
+    time, so no other month can hold a match. The months become a static partition filter
+    on the target scan. The distinct target keys form the build side of the anti join, so a
+    fingerprint stored many times is one row. New rows are rebalanced by pickup month before
+    writing, so each month receives a few large files rather than one file per task.
     """
+    if months is None:
+        months = pickup_months(batch)
     target = spark.read.schema(raw_table_schema(svc)).parquet(raw_path)
-    months = [r[0] for r in batch.select(MONTH_PARTITION).distinct().collect()]
-    known = [m for m in months if m is not None]
-    in_months = F.col(MONTH_PARTITION).isin(known) if known else F.lit(False)
-    if len(known) < len(months):
+    dated = [m for m in months if m is not None]
+    in_months = F.col(MONTH_PARTITION).isin(dated) if dated else F.lit(False)
+    if len(dated) < len(months):
         in_months = in_months | F.col(MONTH_PARTITION).isNull()
-    # Distinct keys: a fingerprint stored many times is one row on the build side.
     keys = target.where(in_months).select("unique_row_id").distinct()
     new = batch.join(keys, "unique_row_id", "left_anti")
-    out = new.select(*svc.raw_schema.names, MONTH_PARTITION)
+    out = new.select(*svc.raw_schema.names, MONTH_PARTITION).hint("rebalance", MONTH_PARTITION)
     out.write.mode("append").partitionBy(MONTH_PARTITION).parquet(raw_path)
 
 
@@ -160,7 +170,11 @@ def load_files(spark: SparkSession, csv_paths: list[str], raw_path: str, svc: Tr
     todo = [p for p in csv_paths if posixpath.basename(p).removesuffix(".gz") not in done]
     if todo:
         files = read_csv_positional(spark, todo, svc.load_schema, validate_all_columns=False)
-        merge_insert_only(spark, first_file_rows(keyed_batch(files, svc)), raw_path, svc)
+        # The keyed rows feed both the earliest-file reduction and the rows it keeps; saving
+        # them once to the shared checkpoint folder avoids parsing and hashing the files twice
+        # and lets a lost executor's work be read back instead of recomputed.
+        keyed = keyed_batch(files, svc).checkpoint()
+        merge_insert_only(spark, first_file_rows(keyed), raw_path, svc, pickup_months(keyed))
         record_loaded(spark, raw_path, [posixpath.basename(p).removesuffix(".gz") for p in todo])
     return read_raw_table(spark, raw_path, svc)
 

@@ -57,7 +57,8 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType,
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
-        writer = spark.createDataFrame([], schema).write.mode("append").format("parquet")
+        empty = spark.createDataFrame(spark.sparkContext.emptyRDD(), schema)
+        writer = empty.write.mode("append").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
