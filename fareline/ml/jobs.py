@@ -82,8 +82,10 @@ def run_train_tip_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, _ = trained_model(spark, tables_dir)
     sides = split_rows(spark, tables_dir).agg(
         F.count(F.when(~F.col("is_eval"), 1)).alias("training_rows"),
-        F.count(F.when(F.col("is_eval"), 1)).alias("eval_rows"))
-    return terms_frame(spark, model_terms(model)).crossJoin(F.broadcast(sides))
+        F.count(F.when(F.col("is_eval"), 1)).alias("eval_rows")).collect()[0]
+    return terms_frame(spark, model_terms(model)).select(
+        "*", F.lit(sides["training_rows"]).cast("bigint").alias("training_rows"),
+        F.lit(sides["eval_rows"]).cast("bigint").alias("eval_rows"))
 
 
 def tip_model_feature_info(rows: DataFrame) -> DataFrame:

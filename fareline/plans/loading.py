@@ -134,6 +134,19 @@ def merge_insert_only(spark: SparkSession, batch: DataFrame, raw_path: str,
     out.write.mode("append").partitionBy(MONTH_PARTITION).parquet(raw_path)
 
 
+def merge_files(spark: SparkSession, files: DataFrame, raw_path: str, svc: TripService,
+                file_col: str | None = None) -> None:
+    """Merge rows read from one or more monthly files into the raw table: keep each row only
+    from the earliest file holding its fingerprint, then insert the unseen fingerprints.
+
+    The keyed rows feed both the earliest-file reduction and the rows it keeps; saving them
+    once to the shared checkpoint folder avoids parsing and hashing the files twice and lets
+    work lost with an executor be read back instead of recomputed.
+    """
+    keyed = keyed_batch(files, svc, file_col).checkpoint()
+    merge_insert_only(spark, first_file_rows(keyed), raw_path, svc, pickup_months(keyed))
+
+
 def _log_path(raw_path: str) -> str:
     # Spark ignores folders starting with '_' when it lists a table's files.
     return f"{raw_path.rstrip('/')}/{LOAD_LOG}"
@@ -170,11 +183,7 @@ def load_files(spark: SparkSession, csv_paths: list[str], raw_path: str, svc: Tr
     todo = [p for p in csv_paths if posixpath.basename(p).removesuffix(".gz") not in done]
     if todo:
         files = read_csv_positional(spark, todo, svc.load_schema, validate_all_columns=False)
-        # The keyed rows feed both the earliest-file reduction and the rows it keeps; saving
-        # them once to the shared checkpoint folder avoids parsing and hashing the files twice
-        # and lets a lost executor's work be read back instead of recomputed.
-        keyed = keyed_batch(files, svc).checkpoint()
-        merge_insert_only(spark, first_file_rows(keyed), raw_path, svc, pickup_months(keyed))
+        merge_files(spark, files, raw_path, svc)
         record_loaded(spark, raw_path, [posixpath.basename(p).removesuffix(".gz") for p in todo])
     return read_raw_table(spark, raw_path, svc)
 

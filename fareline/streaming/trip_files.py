@@ -6,13 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fareline.plans.loading import (
-    ensure_raw_table,
-    first_file_rows,
-    keyed_batch,
-    merge_insert_only,
-    record_loaded,
-)
+from fareline.plans.loading import ensure_raw_table, merge_files, record_loaded
 from fareline.schemas import TripService
 
 SOURCE_FILE = "__source_file"
@@ -43,8 +37,7 @@ def start_trip_file_stream(spark: SparkSession, landing_dir: str, raw_path: str,
         names = [r[0] for r in batch.select(SOURCE_FILE).distinct().collect()]
         if not names:
             return
-        keyed = keyed_batch(batch, svc, file_col=SOURCE_FILE)
-        merge_insert_only(spark, first_file_rows(keyed), raw_path, svc)
+        merge_files(spark, batch, raw_path, svc, file_col=SOURCE_FILE)
         record_loaded(spark, raw_path, [n.removesuffix(".gz") for n in names])
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
