@@ -1,6 +1,9 @@
 import hashlib
+from decimal import Decimal
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -63,3 +66,14 @@ def test_surrogate_key_is_32_hex_and_distinct_per_pair(spark):
     keys = [r[0] for r in df.select(surrogate_key("x", "y")).collect()]
     assert len(set(keys)) == 4
     assert all(len(k) == 32 and all(ch in "0123456789abcdef" for ch in k) for k in keys)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.decimals(min_value=-10**12, max_value=10**12, places=6,
+                            allow_nan=False, allow_infinity=False), min_size=200, max_size=200))
+def test_plain_number_text_is_the_shortest_plain_decimal(spark, values):
+    floats = [float(v) for v in values] + [1e-7, 123456789.125, 0.001, 9999999.5, 1e7]
+    df = spark.createDataFrame([(x,) for x in floats], "x double")
+    got = [r[0] for r in df.select(plain_number_text("x")).collect()]
+    want = ["0" if x == 0 else format(Decimal(repr(x)).normalize(), "f") for x in floats]
+    assert got == want
