@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import posixpath
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,20 +39,51 @@ def _typed(name: str, to: DataType, strict: bool = True) -> Column:
     return strict_cast(c, to, name)
 
 
+def csv_headers(spark: SparkSession, paths: list[str], parallel: int = 8) -> dict[str, tuple]:
+    """The header fields of each CSV file, read as its first record.
+
+    Each probe is a one-row read that stops after the first line of the file's first split;
+    probes run concurrently. Files without any line are left out.
+    """
+    def first_record(path: str) -> tuple[str, tuple]:
+        rows = spark.read.option("header", False).csv(path).limit(1).collect()
+        return path, (tuple(rows[0]) if rows else ())
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        return {p: h for p, h in pool.map(first_record, paths) if h}
+
+
 def read_csv_by_name(spark: SparkSession, paths: list[str] | str,
                      types: dict[str, DataType] = BY_NAME_TYPES,
-                     strict: bool = True) -> DataFrame:
-    """Read CSV files with a header, binding columns by exact header name.
+                     strict: bool = True, file_name_col: str | None = None) -> DataFrame:
+    """Read CSV files with a header, binding columns by exact header name in every file.
 
     Declared columns are typed: a value that does not parse is an error (with
     ``strict=False`` it becomes NULL instead) and an empty field is NULL. A declared name
-    absent from the files is ignored; undeclared columns stay text. Files read together
-    share one header.
+    absent from a file is ignored (NULL in that file's rows); undeclared columns stay text.
+    Spark binds the files of one scan to the first file's header, so files are grouped by
+    their header and each group is scanned on its own; the groups are stacked by name.
+    With ``file_name_col``, each row also carries the base name of its file.
     """
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("mode", "FAILFAST").csv(paths))
-    return raw.select(*[_typed(c, types[c], strict).alias(c) if c in types else F.col(f"`{c}`")
-                        for c in raw.columns])
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    groups: dict[tuple, list[str]] = defaultdict(list)
+    for path, header in csv_headers(spark, paths).items():
+        groups[header].append(path)
+    if len(groups) <= 1:
+        groups = {(): paths}
+    parts = []
+    for group_paths in groups.values():
+        raw = (spark.read.option("header", True).option("inferSchema", False)
+               .option("mode", "FAILFAST").csv(group_paths))
+        cols = [_typed(c, types[c], strict).alias(c) if c in types else F.col(f"`{c}`")
+                for c in raw.columns]
+        if file_name_col:
+            cols.append(F.col("_metadata.file_name").alias(file_name_col))
+        parts.append(raw.select(*cols))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out
 
 
 def read_csv_positional(spark: SparkSession, paths: list[str] | str, schema: StructType,
@@ -88,9 +120,9 @@ def convert_csv_to_parquet(spark: SparkSession, csv_paths: list[str], out_dir: s
     with a header but no data rows gets no output, and the job then raises naming it.
     Returns the written rows read back, with ``parquet_file``.
     """
-    df = read_csv_by_name(spark, csv_paths, types)
-    out_name = F.regexp_replace(F.col("_metadata.file_name"), r"\.csv(\.gz)?$", ".parquet")
-    df.withColumn("parquet_file", out_name).write.mode("overwrite") \
+    df = read_csv_by_name(spark, csv_paths, types, file_name_col="__source")
+    out_name = F.regexp_replace(F.col("__source"), r"\.csv(\.gz)?$", ".parquet")
+    df.withColumn("parquet_file", out_name).drop("__source").write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic") \
         .partitionBy("parquet_file").parquet(out_dir)
     written = spark.read.parquet(out_dir)

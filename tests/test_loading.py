@@ -178,3 +178,28 @@ def test_replace_table_renames_and_types_by_position(spark, scratch):
     out = replace_table(df, os.path.join(scratch, "t"), columns=[("id", "bigint"), ("fare", "decimal(38,9)")])
     assert out.dtypes == [("id", "bigint"), ("fare", "decimal(38,9)")]
     assert float(out.collect()[0]["fare"]) == 12.75
+
+
+def test_files_with_different_header_orders_bind_by_name(spark, scratch):
+    first = write(scratch, "yellow_tripdata_2019-08.csv.gz", [line(fare="7.5", tip="1.5")])
+    names = YELLOW_SOURCE_COLUMNS[::-1]
+    values = line(fare="8.5", tip="2.5").split(",")[::-1]
+    second = write(scratch, "yellow_tripdata_2019-09.csv.gz", [",".join(values)],
+                   header=",".join(names))
+    no_tip = [c for c in YELLOW_SOURCE_COLUMNS if c != "tip_amount"]
+    third_values = [v for c, v in zip(YELLOW_SOURCE_COLUMNS, line(fare="9.5").split(","))
+                    if c != "tip_amount"]
+    third = write(scratch, "yellow_tripdata_2019-10.csv.gz", [",".join(third_values)],
+                  header=",".join(no_tip))
+    rows = read_csv_by_name(spark, [first, second, third]).orderBy("fare_amount").collect()
+    assert [(r["fare_amount"], r["tip_amount"]) for r in rows] == [(7.5, 1.5), (8.5, 2.5), (9.5, None)]
+
+
+def test_conversion_handles_files_with_different_headers(spark, scratch):
+    first = write(scratch, "yellow_tripdata_2019-11.csv.gz", [A])
+    names = YELLOW_SOURCE_COLUMNS[::-1]
+    second = write(scratch, "yellow_tripdata_2019-12.csv.gz", [",".join(C.split(",")[::-1])],
+                   header=",".join(names))
+    out = convert_csv_to_parquet(spark, [first, second], os.path.join(scratch, "out"))
+    got = {r["parquet_file"]: r["fare_amount"] for r in out.collect()}
+    assert got == {"yellow_tripdata_2019-11.parquet": 12.5, "yellow_tripdata_2019-12.parquet": 12.5}
