@@ -67,7 +67,13 @@ ACCEPTED_PAYMENT_TYPES = [1, 2, 3, 4, 5]
 
 def staging_checks(staged: DataFrame, zones: DataFrame) -> list[Check]:
     """The five tests declared on a staging model: unique and not-NULL trip key, both zone ids
-    present in the raw zone lookup, payment type among the accepted codes."""
+    present in the raw zone lookup, payment type among the accepted codes.
+
+    The staged rows are saved once to the shared checkpoint folder: each check reads
+    different columns, so without it every check would rebuild the model from the raw
+    table.
+    """
+    staged = staged.checkpoint()
     rel = check_relationships(staged, ["pickup_location_id", "dropoff_location_id"], zones,
                               "locationid", "trip_id")
     return [
@@ -86,8 +92,7 @@ def check_report(checks: list[Check]) -> DataFrame:
     """One row per check: ``check_name``, ``column_name``, ``failures`` and ``status``
     ('warn' above zero failures, else 'pass').
 
-    All checks run as one query; the checked model's shuffle is shared between them through
-    Spark's exchange reuse.
+    All checks run as one query over the checks' rows.
     """
     report = None
     for chk in checks:
