@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.functions.columns import file_month
 from fareline.operators.joins import bounded_broadcast
 from fareline.plans.staging import run_stg_green_trips, run_stg_yellow_trips, trip_fact, zone_dimension
 from fareline.sources.tables import read_table
@@ -57,6 +58,20 @@ def trip_anomalies_by_file(yellow: DataFrame, green: DataFrame, zones: DataFrame
         .alias("unknown_pickup_zone"))
 
 
+def pickup_lag_by_file(yellow: DataFrame, green: DataFrame) -> DataFrame:
+    """Per source file, rows by how many calendar months their pickup lies from the month the
+    file is named for (0 for the file's own month, -1 for the month before, and so on).
+
+    It sizes how far back a reload must look for fingerprints: the insert-only merge
+    compares a file's rows with the months they were picked up in, not the file's month.
+    """
+    rows = yellow.select("filename", F.col("tpep_pickup_datetime").alias("pickup")).unionByName(
+        green.select("filename", F.col("lpep_pickup_datetime").alias("pickup")))
+    file_start = F.to_date(F.concat(file_month("filename"), F.lit("-01")))
+    lag = F.months_between(F.trunc(F.to_date("pickup"), "month"), file_start).cast("int")
+    return rows.groupBy("filename", lag.alias("month_lag")).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def run_monthly_zone_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact = trip_fact(run_stg_green_trips(spark, tables_dir), run_stg_yellow_trips(spark, tables_dir),
                      zone_dimension(read_table(spark, tables_dir, "taxi_zones")),
@@ -64,6 +79,11 @@ def run_monthly_zone_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_zone_revenue(fact)
 
 
+def run_pickup_lag_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pickup_lag_by_file(read_table(spark, tables_dir, "yellow_tripdata"),
+                              read_table(spark, tables_dir, "green_tripdata"))
+
+
 def run_trip_anomalies_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trip_anomalies_by_file(read_table(spark, tables_dir, "yellow_tripdata"),
                                   read_table(spark, tables_dir, "green_tripdata"),
