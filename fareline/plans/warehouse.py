@@ -9,7 +9,6 @@ other months.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fareline.functions.columns import file_month
 from fareline.sources.layouts import (

@@ -1,6 +1,5 @@
 """Staging, dimension, fact and data tests on hand-made rows."""
 
-from pyspark.sql import functions as F
 
 from fareline.operators.quality import check_report, staging_checks
 from fareline.plans.staging import (
