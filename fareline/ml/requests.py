@@ -23,7 +23,8 @@ def parse_requests(requests: DataFrame, body_col: str = "body") -> DataFrame:
     'invalid_json', 'no_instances' or 'empty_instances' otherwise)."""
     body = F.col(body_col)
     parsed = F.from_json(body, BODY_SCHEMA, {"mode": "PERMISSIVE"})
-    valid = F.get_json_object(body, "$").isNotNull()
+    # get_json_object returns NULL for unparsable text, and also for the valid literal null.
+    valid = F.get_json_object(body, "$").isNotNull() | (F.trim(body) == "null")
     out = requests.withColumn("instances", parsed["instances"])
     reason = (F.when(~valid, "invalid_json")
               .when(F.col("instances").isNull(), "no_instances")

@@ -134,11 +134,14 @@ def test_request_parsing_and_quarantine(spark, model):
         (2, '{"instances": [ {"fare_amount": 3'),
         (3, json.dumps({"inputs": [inst]})),
         (4, json.dumps({"instances": []})),
+        (5, "null"),
+        (6, json.dumps([inst])),
     ]
     req = spark.createDataFrame([(i, b) for i, b in bodies], "request_id bigint, body string") \
         .withColumn("received_at", F.current_timestamp().cast("timestamp_ntz"))
     reasons = {r["request_id"]: r["reason"] for r in quarantined(parse_requests(req)).collect()}
-    assert reasons == {2: "invalid_json", 3: "no_instances", 4: "empty_instances"}
+    assert reasons == {2: "invalid_json", 3: "no_instances", 4: "empty_instances",
+                       5: "no_instances", 6: "no_instances"}
     scored = score_requests(model, req).orderBy("instance_index").collect()
     assert [r["instance_index"] for r in scored] == [0, 1]
     first = scored[0]
