@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareline.functions.columns import file_month
 from fareline.sources.layouts import (
+    partition_sizes,
     partition_stats,
     read_day_range,
     read_day_table,
@@ -89,3 +90,9 @@ def run_pruned_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = partitioned_table(spark, tables_dir)
     return partition_stats(table, PARTITIONED_TABLE)
+
+
+def run_partition_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, files and bytes per day partition of the stored trip table, with a flag for
+    partitions under 10 MB."""
+    return partition_sizes(partitioned_table(spark, tables_dir))

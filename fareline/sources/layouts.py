@@ -79,6 +79,31 @@ def partition_stats(table: DataFrame, table_name: str, day_col: str = DAY_COLUMN
             .orderBy(F.desc("total_rows"), F.asc("partition_id")))
 
 
+SMALL_PARTITION_BYTES = 10 * 1024 * 1024
+
+
+def partition_sizes(table: DataFrame, day_col: str = DAY_COLUMN,
+                    small_bytes: int = SMALL_PARTITION_BYTES) -> DataFrame:
+    """Per stored day partition: rows, data files, bytes on storage and whether the partition
+    is smaller than ``small_bytes`` (many small partitions make scans slow; a coarser grain
+    such as months may suit the table better).
+
+    Sizes come from each row's file metadata, so only the partition column is decoded.
+    """
+    files = table.select(day_col, F.col("_metadata.file_path").alias("__path"),
+                         F.col("_metadata.file_size").alias("__size"))
+    per_file = files.groupBy(day_col, "__path").agg(F.count(F.lit(1)).alias("__rows"),
+                                                    F.max("__size").alias("__size"))
+    per_day = per_file.groupBy(day_col).agg(
+        F.sum("__rows").alias("total_rows"), F.count(F.lit(1)).alias("files"),
+        F.sum("__size").alias("total_bytes"))
+    return per_day.select(
+        F.date_format(day_col, "yyyyMMdd").alias("partition_id"),
+        F.col("total_rows").cast("bigint"), F.col("files").cast("bigint"),
+        F.col("total_bytes").cast("bigint"),
+        (F.col("total_bytes") < small_bytes).alias("small_partition"))
+
+
 def write_periods(df: DataFrame, path: str, period: F.Column | str,
                   period_col: str = "month") -> DataFrame:
     """Store each period of ``df`` in its own partition, replacing only the periods present

@@ -91,3 +91,17 @@ def test_period_rewrite_replaces_only_its_period(spark, trips, scratch):
     stored = write_periods(march, path, file_month("filename"))
     assert stored.count() == trips.count()
     assert stored.where(F.col("month") == "2020-03").count() == march.count()
+
+
+def test_partition_sizes_agree_with_stats_and_storage(stored):
+    from fareline.sources.layouts import partition_sizes
+    base, part, _ = stored
+    sizes = {r["partition_id"]: r for r in partition_sizes(part).collect()}
+    stats = {r["partition_id"]: r["total_rows"] for r in partition_stats(part, "t").collect()}
+    assert {k: v["total_rows"] for k, v in sizes.items()} == stats
+    some = next(iter(sizes))
+    folder = f"{base}/by_day/pickup_date={some[:4]}-{some[4:6]}-{some[6:]}"
+    files = glob.glob(f"{folder}/*.parquet")
+    assert sizes[some]["files"] == len(files)
+    assert sizes[some]["total_bytes"] == sum(os.path.getsize(f) for f in files)
+    assert all(r["small_partition"] for r in sizes.values())
