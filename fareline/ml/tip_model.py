@@ -213,8 +213,11 @@ def explain_predictions(model: PipelineModel, rows: DataFrame, train: DataFrame,
     """
     terms = model_terms(model)
     scored = predict(model, rows, keep_work_columns=True)
-    train_scored = predict(model, train, keep_work_columns=True)
-    expected = train_scored.agg(*[F.avg(_weight_of(c, terms)).alias(c)
+    # The expected level weights need only each training row's level index, so the training
+    # rows go through the stages up to the indexers, not the encoder and the regression.
+    last_indexer = max(i for i, s in enumerate(model.stages) if isinstance(s, StringIndexerModel))
+    train_levels = PipelineModel(stages=model.stages[:last_indexer + 1]).transform(train)
+    expected = train_levels.agg(*[F.avg(_weight_of(c, terms)).alias(c)
                                   for c in CATEGORICAL_FEATURES]).collect()[0]
     baseline = (terms.intercept + sum(terms.numeric[c] * terms.means[c] for c in NUMERIC_FEATURES)
                 + sum(float(expected[c]) for c in CATEGORICAL_FEATURES))
