@@ -49,7 +49,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> Da
         return None
     if args.job not in available or not args.tables_dir:
         parser.error(f"give a known job and a tables folder; jobs: {', '.join(sorted(available))}")
-    spark = spark or SparkSession.builder.appName(f"fareline-{args.job}").getOrCreate()
+    spark = spark or (SparkSession.builder.appName(f"fareline-{args.job}")
+                      .config("spark.ui.enabled", "false").getOrCreate())
     result = available[args.job](spark, args.tables_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
