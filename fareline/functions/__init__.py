@@ -2,9 +2,11 @@
 
 from fareline.functions.columns import (
     PAYMENT_TYPE_LABELS,
+    day_range,
     decode_payment_type,
     file_month,
     money,
+    month_start,
     plain_number_text,
     row_fingerprint,
     strict_cast,
@@ -12,3 +14,9 @@ from fareline.functions.columns import (
     value_text,
 )
 from fareline.functions.sql import register_payment_type_function
+
+__all__ = [
+    "PAYMENT_TYPE_LABELS", "day_range", "decode_payment_type", "file_month", "money",
+    "month_start", "plain_number_text", "register_payment_type_function", "row_fingerprint",
+    "strict_cast", "surrogate_key", "value_text",
+]
