@@ -17,7 +17,7 @@ import posixpath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
 from fareline.functions.columns import FINGERPRINT_FIELDS, file_month, row_fingerprint
 from fareline.schemas import SERVICES, TripService
@@ -42,16 +42,34 @@ def with_row_fingerprint(trips: DataFrame, svc: TripService) -> DataFrame:
     return trips.withColumn("unique_row_id", fingerprint(trips, svc))
 
 
+def content_digest(df: DataFrame, columns: list[str]) -> Column:
+    """MD5 of a row's values in ``columns``, equal exactly when the values are equal as
+    grouping sees them: NULLs equal, negative zero equal to zero, timestamps to the
+    microsecond."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    values = []
+    for c in columns:
+        col = F.col(c)
+        if isinstance(types[c], (DoubleType, FloatType)):
+            col = F.when(col == 0, F.lit(0.0).cast(types[c])).otherwise(col)
+        values.append(col.alias(c))
+    text = F.to_json(F.struct(*values), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+                                          "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    return F.md5(text)
+
+
 def fingerprint_conflicts(trips: DataFrame, svc: TripService) -> DataFrame:
     """Fingerprints shared by rows whose contents (all columns but ``filename``) differ.
 
     ``rows`` counts the rows with the fingerprint, ``variants`` their distinct contents
-    (NULLs equal). Two grouped passes, both combined on the map side, so one very common
-    fingerprint never gathers its rows in one task.
+    (NULLs equal). Contents are compared through a 128-bit digest, so the shuffles carry a
+    fingerprint, a digest and a count rather than whole rows; both grouped passes combine on
+    the map side, so one very common fingerprint never gathers its rows in one task.
     """
     keyed = with_row_fingerprint(trips, svc)
     content = [c for c in trips.columns if c != "filename"]
-    per_variant = keyed.groupBy("unique_row_id", *content).agg(F.count(F.lit(1)).alias("n"))
+    per_variant = keyed.groupBy("unique_row_id", content_digest(keyed, content).alias("__content")) \
+        .agg(F.count(F.lit(1)).alias("n"))
     per_key = per_variant.groupBy("unique_row_id").agg(
         F.sum("n").alias("rows"), F.count(F.lit(1)).alias("variants"))
     return per_key.where(F.col("variants") > 1)

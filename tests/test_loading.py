@@ -203,3 +203,9 @@ def test_conversion_handles_files_with_different_headers(spark, scratch):
     out = convert_csv_to_parquet(spark, [first, second], os.path.join(scratch, "out"))
     got = {r["parquet_file"]: r["fare_amount"] for r in out.collect()}
     assert got == {"yellow_tripdata_2019-11.parquet": 12.5, "yellow_tripdata_2019-12.parquet": 12.5}
+
+
+def test_conflicts_treat_negative_zero_as_zero(spark):
+    y = yellow(spark, {"extra": 0.0}, {"extra": -0.0}, {"extra": None})
+    rows = fingerprint_conflicts(y, YELLOW).collect()
+    assert [(r["rows"], r["variants"]) for r in rows] == [(3, 2)]
