@@ -247,92 +247,141 @@ def _z(spark, d):
 
 
 def run_short_trips_in_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips picked up in [start, end) with a distance of at most ``max_distance``. Default
+    parameters, tables from ``tables_dir``."""
     return short_trips_in_month(_g(spark, tables_dir))
 
 
 def run_longest_trip_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pickup day whose longest trip under ``distance_cap`` is the longest of all days. Default
+    parameters, tables from ``tables_dir``."""
     return longest_trip_day(_g(spark, tables_dir))
 
 
 def run_busiest_pickup_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone name with the most pickups on ``day``; trips are grouped by the name's text. Default
+    parameters, tables from ``tables_dir``."""
     return busiest_pickup_zone(_g(spark, tables_dir), _z(spark, tables_dir))
 
 
 def run_top_tip_dropoff_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For trips picked up in the zone named ``pickup_zone`` (by default the name of zone
+    ``default_location``), the dropoff zone with the largest single tip. Default parameters,
+    tables from ``tables_dir``."""
     return top_tip_dropoff_zone(_g(spark, tables_dir), _z(spark, tables_dir))
 
 
 def run_trips_in_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per service whose pickup lies in ``year``; a service with none gives 0. Default
+    parameters, tables from ``tables_dir``."""
     return trips_in_year(_y(spark, tables_dir), _g(spark, tables_dir))
 
 
 def run_trips_in_year_trunc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips whose pickup truncated to the year equals that year's first instant. Default
+    parameters, tables from ``tables_dir``."""
     return trips_in_year_trunc(_y(spark, tables_dir))
 
 
 def run_zero_fare_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips whose fare is exactly zero (negative zero included, NULL excluded). Default
+    parameters, tables from ``tables_dir``."""
     return zero_fare_trips(_y(spark, tables_dir))
 
 
 def run_count_distinct_pickup_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact number of distinct non-NULL pickup zone ids. Default parameters, tables from
+    ``tables_dir``."""
     return count_distinct_pickup_zones(_y(spark, tables_dir))
 
 
 def run_daily_max_resample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips under ``distance_cap`` resampled to calendar days: each column's maximum taken
+    separately, every day from the first to the last included. Default parameters, tables from
+    ``tables_dir``."""
     return daily_max_resample(_g(spark, tables_dir))
 
 
 def run_describe_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, min, quartiles and max of every numeric column. Default
+    parameters, tables from ``tables_dir``."""
     return describe_trips(_y(spark, tables_dir))
 
 
 def run_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per column: ``column_name``, ``data_type`` (short lower-case form), ``non_null``
+    values and total ``rows``. One pass over the data. Default parameters, tables from
+    ``tables_dir``."""
     return column_profile(_y(spark, tables_dir))
 
 
 def run_pickups_per_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per non-NULL pickup zone id. Default parameters, tables from ``tables_dir``."""
     return pickups_per_zone(_y(spark, tables_dir))
 
 
 def run_max_tip_per_dropoff_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest tip per non-NULL dropoff zone id. Default parameters, tables from ``tables_dir``."""
     return max_tip_per_dropoff_zone(_y(spark, tables_dir))
 
 
 def run_enrich_trips_with_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trip with pickup and dropoff borough and zone names; unmatched ids give NULLs. Default
+    parameters, tables from ``tables_dir``."""
     return enrich_trips_with_zones(_y(spark, tables_dir), _z(spark, tables_dir))
 
 
 def run_payment_type_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw payment code over both services with its label and trip count; the label comes from
+    the SQL function ``payment_type_description``, registered here. Default parameters, tables
+    from ``tables_dir``."""
     return payment_type_descriptions(_y(spark, tables_dir), _g(spark, tables_dir))
 
 
 def run_trip_counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per service and calendar pickup day. Default parameters, tables from ``tables_dir``."""
     return trip_counts_by_day(_y(spark, tables_dir), _g(spark, tables_dir))
 
 
 def run_top_k_longest_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``k`` trips with the longest recorded distance (a top-k, planned as a per-task bounded
+    sort followed by one merge of at most k rows per task). Default parameters, tables from
+    ``tables_dir``."""
     return top_k_longest_trips(_y(spark, tables_dir))
 
 
 def run_approx_distinct_pickup_zones_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact trips and an estimated number of distinct pickup zones per pickup day (HyperLogLog++
+    with relative standard deviation ``rsd``). Default parameters, tables from ``tables_dir``."""
     return approx_distinct_pickup_zones_per_day(_y(spark, tables_dir))
 
 
 def run_approx_trip_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles and 99th percentile of distance, fare and tip with rank error at most 1/accuracy
+    of the count; the count is exact. Default parameters, tables from ``tables_dir``."""
     return approx_trip_quantiles(_y(spark, tables_dir))
 
 
 def run_vendors_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct vendors (NULL included) with a pickup day in [first, last]. Default parameters,
+    tables from ``tables_dir``."""
     return vendors_in_range(_y(spark, tables_dir))
 
 
 def run_vendors_in_range_timestamp_between(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct vendors whose dropoff lies between two dates compared as timestamps, so a dropoff
+    after midnight starting the last day is outside. Default parameters, tables from
+    ``tables_dir``."""
     return vendors_in_range_timestamp_between(_y(spark, tables_dir))
 
 
 def run_vendor_trips_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One vendor's trips with a pickup day in [first, last]. Default parameters, tables from
+    ``tables_dir``."""
     return vendor_trips_in_range(_y(spark, tables_dir))
 
 
 def run_rows_outside_file_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source file, rows picked up before its month starts or after it ends. Default
+    parameters, tables from ``tables_dir``."""
     return rows_outside_file_month(_y(spark, tables_dir), _g(spark, tables_dir))
