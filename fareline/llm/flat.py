@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -78,13 +79,24 @@ WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 NOT_ALPHANUMERIC = bytes(b for b in range(128) if not chr(b).isalnum())
 
 
+class Words(NamedTuple):
+    """Words of a slice of a batch; those of its row ``i`` are ``offsets[i]:offsets[i + 1]``."""
+
+    rows: slice
+    hashes: np.ndarray
+    offsets: np.ndarray
+    starts: np.ndarray          # byte positions in ``data``
+    ends: np.ndarray
+    data: np.ndarray            # the UTF-8 bytes of the slice's texts
+    bounds: np.ndarray          # where each text begins in ``data``, and the end
+
+
 def hashed_words(texts: pa.Array, separators: bytes = WHITE_SPACE,
-                 limit: int = 1 << 21) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Hashes of the words of whole texts, with A-Z read as a-z.
+                 limit: int = 1 << 21) -> Iterator[Words]:
+    """Hashes of the words of whole texts, with A-Z read as a-z, for successive slices.
 
     Words are the longest runs of bytes that are not in ``separators`` (ASCII only, so UTF-8
-    characters stay whole). Yields ``(rows, hashes, offsets)`` for successive slices of the
-    batch: the words of row ``i`` of the slice are ``hashes[offsets[i]:offsets[i + 1]]``.
+    characters stay whole).
     """
     lower = np.arange(256, dtype=np.uint8)
     lower[ord("A"):ord("Z") + 1] += 32
@@ -105,4 +117,5 @@ def hashed_words(texts: pa.Array, separators: bytes = WHITE_SPACE,
         first[cuts] = True
         last[cuts] = True
         starts, ends = np.flatnonzero(first), np.flatnonzero(last)
-        yield rows, segment_hashes(lower[part], starts, ends), np.searchsorted(starts, bounds)
+        yield Words(rows, segment_hashes(lower[part], starts, ends),
+                    np.searchsorted(starts, bounds), starts, ends, part, bounds)

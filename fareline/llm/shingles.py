@@ -16,7 +16,7 @@ def shingle_sets(texts: pa.Array, words: int = 5) -> Iterator[tuple[slice, np.nd
     A text of fewer words counts as one shingle; a text without words, or null, has none. Yields
     ``(rows, hashes, offsets)`` for successive slices of the batch.
     """
-    for rows, tokens, offsets in hashed_words(texts):
+    for rows, tokens, offsets, *_ in hashed_words(texts):
         counts = np.diff(offsets)
         shingles = np.where(counts > words, counts - words + 1, np.minimum(counts, 1))
         bounds = np.append(0, np.cumsum(shingles))
