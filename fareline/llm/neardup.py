@@ -14,7 +14,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.llm.components import connected_components
@@ -22,6 +22,7 @@ from fareline.llm.flat import mix
 from fareline.llm.shingles import band_hashes, shingle_sets, signatures
 
 _BINS, _BAND_ROWS = 256, 6       # 42 bands: a pair at 0.8 is missed once in 300,000, at 0.85 never
+_BROADCAST_ROWS = 2_000_000      # ids, 8 bytes each; beyond that Spark chooses the join
 _SIGNED = ("struct<n_shingles: bigint, set_key: binary, bands: array<bigint>, "
            "sketch: array<bigint>>")
 
@@ -85,70 +86,79 @@ def _sketches_agree(percent: int) -> Column:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of set keys whose full sets are similar enough."""
+    """The pairs (a, b) of nodes whose full sets are similar enough."""
     def side(name: str) -> DataFrame:
-        return sets.select(F.col("set_key").alias(name), F.col("hashes").alias(f"{name}_hashes"))
-    return (pairs.select("a", "b").distinct().join(side("a"), "a").join(side("b"), "b")
+        return sets.select(F.col("node").alias(name), F.col("hashes").alias(f"{name}_hashes"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
             .withColumn("common", F.arrow_udf(_count_common, "bigint")("a_hashes", "b_hashes"))
             .where(F.col("common") * 100 >= percent * (
                 (F.length("a_hashes") + F.length("b_hashes")) / 8 - F.col("common")))
             .select("a", "b"))
 
 
+def _sets_of(documents: DataFrame, nodes: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """Full shingle sets (node, hashes) of the wanted nodes, from one of each node's texts."""
+    wanted = wanted.distinct().join(nodes.select("node", "doc_id", "set_key"), "node").checkpoint()
+    chosen = wanted.select("doc_id")
+    if wanted.count() <= _BROADCAST_ROWS:       # texts then need not be shuffled
+        chosen = F.broadcast(chosen)
+    return (documents.join(chosen, "doc_id", "left_semi")
+            .select(_full_sets(words).alias("full")).select("full.*")
+            .join(wanted.select("node", "set_key"), "set_key").dropDuplicates(["node"])
+            .select("node", "hashes").checkpoint())
+
+
 def near_duplicates(documents: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
     """Group documents that share at least ``percent`` percent of their distinct word shingles.
 
     Reads ``doc_id`` and the whole ``text``. Returns one row per input row: doc_id, n_shingles,
     component_id (the smallest doc_id reachable over links) and kept (doc_id = component_id).
-    Null, empty and blank texts hold no shingles and link with nothing. A row without doc_id gets
-    the component of its text, and keeps null if no other row is in it.
+    Null, empty and blank texts hold no shingles and link with nothing. A row without doc_id is
+    linked with nothing either, but counts as kept only if its text occurs under no doc_id.
     """
     documents = documents.select("doc_id", "text")
     signed = (documents.select("doc_id", _sign(words).alias("signed"))
               .select("doc_id", "signed.*").checkpoint())
-    nodes = (signed.where("set_key is not null").groupBy("set_key")
+    nodes = (signed.where("set_key is not null and doc_id is not null").groupBy("set_key")
              .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"),
-                  F.first("sketch").alias("sketch")))
-    in_bands = nodes.select("set_key", "doc_id", "sketch", F.explode("bands").alias("bucket"))
-    centres = (in_bands.groupBy("bucket")
-               .agg(F.count("*").alias("members"),
-                    F.min_by(F.struct("set_key", "sketch"), "set_key").alias("centre"))
-               .where("members > 1")
-               .select("bucket", "members", F.col("centre.set_key").alias("a"),
-                       F.col("centre.sketch").alias("a_sketch")))
-    buckets = (in_bands.join(centres, "bucket")
-               .withColumnsRenamed({"set_key": "b", "sketch": "b_sketch"}).checkpoint())
-
-    candidates = buckets.select("doc_id").distinct()
-    sets = (documents.join(candidates, "doc_id", "left_semi")
-            .select(_full_sets(words).alias("full")).select("full.*")
-            .where("set_key is not null").dropDuplicates(["set_key"]).checkpoint())
-    links = _confirmed(buckets.where("a <> b").where(_sketches_agree(percent)), sets,
-                       percent).checkpoint()
+                  F.first("sketch").alias("sketch"))
+             .withColumn("node", F.monotonically_increasing_id()).checkpoint())
+
+    bucket = Window.partitionBy("bucket")
+    buckets = (nodes.select(F.explode("bands").alias("bucket"), F.col("node").alias("b"))
+               .withColumns({"a": F.min("b").over(bucket), "members": F.count("*").over(bucket)})
+               .where("members > 1 and a <> b").checkpoint())
+
+    def sketch(name: str) -> DataFrame:
+        return nodes.select(F.col("node").alias(name), F.col("sketch").alias(f"{name}_sketch"))
+
+    stars = (buckets.select("a", "b").distinct().join(sketch("a"), "a").join(sketch("b"), "b")
+             .where(_sketches_agree(percent)).select("a", "b").checkpoint())
+    wide = buckets.where("members > 2")
+    sets = _sets_of(documents, nodes, stars.select(F.col("a").alias("node")).union(
+        stars.select("b")).union(wide.select("b")), words)
+    links = _confirmed(stars, sets, percent).checkpoint()
     labels = connected_components(links)
 
     # Where a bucket spans components, look for links that do not pass through its centre.
-    own = buckets.where("members > 2").join(
-        labels.withColumnsRenamed({"node": "b", "label": "b_label"}), "b", "left").join(
-        labels.withColumnsRenamed({"node": "a", "label": "a_label"}), "a", "left").select(
-        "bucket", "b", "b_sketch", F.coalesce("b_label", "b").alias("b_label"),
-        F.coalesce("a_label", "a").alias("centre_label"), F.col("a").alias("centre")).where(
-        "b <> centre").checkpoint()
+    own = (wide.join(labels.toDF("b", "b_label"), "b", "left")
+           .join(labels.toDF("a", "a_label"), "a", "left").join(sketch("b"), "b")
+           .select("bucket", "b", "b_sketch", F.coalesce("b_label", "b").alias("b_label"),
+                   F.coalesce("a_label", "a").alias("centre_label")).checkpoint())
     apart = own.where("b_label <> centre_label").select(
         "bucket", F.col("b").alias("a"), F.col("b_sketch").alias("a_sketch"),
         F.col("b_label").alias("a_label"))
     missed = own.join(apart, "bucket").where(
         "a_label <> b_label and (b_label = centre_label or a < b)").where(
-        _sketches_agree(percent))
-    links = links.union(_confirmed(missed, sets, percent))
-    labels = connected_components(links)
-
-    grouped = signed.select("doc_id", "n_shingles", "set_key").join(
-        labels.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
-        "label", F.coalesce("label", "set_key"))
-    smallest = (grouped.where("label is not null").groupBy("label")
-                .agg(F.min("doc_id").alias("component_id")))
-    return grouped.join(smallest, "label", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce(F.col("doc_id") == F.coalesce("component_id", "doc_id"),
-                   F.lit(True)).alias("kept"))
+        _sketches_agree(percent)).select("a", "b").distinct()
+    labels = connected_components(links.union(_confirmed(missed, sets, percent)))
+
+    classes = nodes.select("node", "set_key", "doc_id").join(labels, "node", "left").select(
+        "set_key", "doc_id", F.coalesce("label", "node").alias("label"))
+    smallest = classes.groupBy("label").agg(F.min("doc_id").alias("component_id"))
+    found = classes.join(smallest, "label").select("set_key", "component_id")
+    return (signed.select("doc_id", "n_shingles", "set_key").join(found, "set_key", "left")
+            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce(
+                "component_id", "doc_id")).alias("component_id"),
+                F.coalesce(F.col("doc_id") == F.col("component_id"),
+                           F.col("component_id").isNull()).alias("kept")))
