@@ -20,13 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
-from fareline.llm.flat import ragged_indexes, run_starts, segment_hashes, slices_by_size
+from fareline.llm.flat import (
+    ragged_indexes, run_starts, segment_hashes, slices_by_size, text_bytes)
 
 _LETTER, _NUMBER, _OTHER, _SPACE, _BREAK = range(5)
 _NO_RANK = np.iinfo(np.int64).max
 _LONG_WORD = 256            # characters; longer words are keyed by the string itself
-_CHUNK = 1 << 21            # characters worked on at once
-_KEPT_WORDS = 1 << 21       # distinct words remembered between batches
+_CHUNK = 1 << 19            # bytes or tokens worked on at once
+_KEPT_WORDS = 1 << 20       # distinct words remembered between batches
 
 
 @lru_cache(maxsize=1)
@@ -85,12 +86,12 @@ class ByteBpe:
 
     # -- encoding ---------------------------------------------------------------------------
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts back to back (uint32), and the offsets of each text (null: no ids)."""
         ids, counts = [], []
-        sizes = np.array([len(text or "") for text in texts], dtype=np.int64)
-        for rows in slices_by_size(sizes, _CHUNK):
-            part_ids, part_counts = self._encode_chunk([text or "" for text in texts[rows]])
+        for rows in slices_by_size(np.diff(text_bytes(texts)[1]), _CHUNK):
+            part = [text or "" for text in texts[rows].to_pylist()]
+            part_ids, part_counts = self._encode_chunk(part)
             ids.append(part_ids)
             counts.append(part_counts)
         offsets = np.concatenate([np.zeros(1, np.int64), *counts]).cumsum()
@@ -256,8 +257,8 @@ def encode_text(text: Column, tokenizer_file: str) -> Column:
     """
     @arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids, offsets = load_bpe(tokenizer_file).encode(texts.to_pylist())
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))
+        ids, offsets = load_bpe(tokenizer_file).encode(texts)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.view(np.int32))
     return encode(text)
 
 

@@ -17,7 +17,7 @@ def _power_tables(n: int) -> np.ndarray:
     """Powers of the hash base (row 0) and of its inverse (row 1), modulo 2**64."""
     global _powers
     if _powers.shape[1] < n:
-        steps = np.ones((2, max(n, 1 << 16)), dtype=np.uint64)
+        steps = np.ones((2, max(n * 5 // 4, 1 << 16)), dtype=np.uint64)
         steps[0, 1:], steps[1, 1:] = _BASE, _BASE_INVERSE
         _powers = np.multiply.accumulate(steps, axis=1)
     return _powers
@@ -92,7 +92,7 @@ class Words(NamedTuple):
 
 
 def hashed_words(texts: pa.Array, separators: bytes = WHITE_SPACE,
-                 limit: int = 1 << 21) -> Iterator[Words]:
+                 limit: int = 1 << 19) -> Iterator[Words]:
     """Hashes of the words of whole texts, with A-Z read as a-z, for successive slices.
 
     Words are the longest runs of bytes that are not in ``separators`` (ASCII only, so UTF-8

@@ -132,7 +132,7 @@ def predict_language(text: Column, model: LanguageModel) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
         data, offsets = text_bytes(texts)
         names, scores = [], []
-        for rows in slices_by_size(np.diff(offsets), 1 << 21):
+        for rows in slices_by_size(np.diff(offsets), 1 << 19):
             bounds = offsets[rows.start:rows.stop + 1]
             grams, cut = _trigrams(data[bounds[0]:bounds[-1]], bounds - bounds[0])
             margins = np.empty((len(bounds) - 1, weights.shape[1]))

@@ -38,7 +38,7 @@ def token_pieces(text: Column, tokenizer_file: str, capacity: int, end_id: int)
 
     @F.arrow_udf(_PIECES)
     def cut(texts: pa.Array) -> pa.Array:
-        ids, offsets = load_bpe(tokenizer_file).encode(texts.to_pylist())
+        ids, offsets = load_bpe(tokenizer_file).encode(texts)
         bounds = offsets.tolist()
         rows, counts = [], [0]
         for begin, stop in zip(bounds, bounds[1:]):
