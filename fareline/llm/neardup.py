@@ -3,7 +3,7 @@
 Documents are signed with one-permutation MinHash, and equal bands of a signature put their sets
 into a common bucket. Instead of all pairs of a bucket only a star is compared, from its smallest
 member to the others. Confirmed links form components; where a bucket still spans several, the
-members outside the centre's component are compared with the rest as far as their sketches agree.
+members outside the centre's component are compared with the rest within a task.
 Every link is confirmed on the full shingle sets. Documents with equal sets are one node of the
 graph, so thousands of copies cost as much as one.
 """
@@ -23,6 +23,7 @@ from fareline.llm.shingles import band_hashes, shingle_sets, signatures
 
 _BINS, _BAND_ROWS = 256, 6       # 42 bands: a pair at 0.8 is missed once in 300,000, at 0.85 never
 _BROADCAST_ROWS = 2_000_000      # ids, 8 bytes each; beyond that Spark chooses the join
+_BLOCK = 1000                    # members of a bucket, with their full sets, in one task
 _SIGNED = ("struct<n_shingles: bigint, set_key: binary, bands: array<bigint>, "
            "sketch: array<bigint>>")
 
@@ -67,22 +68,32 @@ def _full_sets(words: int) -> Column:
     return sets(F.col("text"))
 
 
-def _count_common(left: pa.Array, right: pa.Array) -> pa.Array:
+def _common_hashes(a: bytes, b: bytes) -> int:
     """Number of hashes that two packed sets share."""
-    counts = []
-    for a, b in zip(left.to_pylist(), right.to_pylist()):
-        both = np.frombuffer(a + b, np.uint64).copy()
-        both.sort()
-        counts.append(int((both[1:] == both[:-1]).sum()))
-    return pa.array(counts, pa.int64())
+    both = np.frombuffer(a + b, np.uint64).copy()
+    both.sort()
+    return int((both[1:] == both[:-1]).sum())
 
 
-def _sketches_agree(percent: int) -> Column:
-    """Whether the one-bit sketches of a pair leave it within five deviations of the limit."""
+def _count_common(left: pa.Array, right: pa.Array) -> pa.Array:
+    return pa.array([_common_hashes(a.as_py(), b.as_py()) for a, b in zip(left, right)],
+                    pa.int64())
+
+
+def _rows(lists: pa.ChunkedArray) -> np.ndarray:
+    """Equally long lists as the rows of a matrix."""
+    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _most_differing_bits(percent: int) -> float:
+    """Bits in which one-bit sketches of similar sets differ at most, five deviations allowed."""
     differ = (1 - percent / 100) / 2
-    limit = _BINS * differ + 5 * math.sqrt(_BINS * differ * (1 - differ))
+    return _BINS * differ + 5 * math.sqrt(_BINS * differ * (1 - differ))
+
+
+def _sketches_agree(percent: int) -> Column:
     return F.expr(" + ".join(f"bit_count(a_sketch[{i}] ^ b_sketch[{i}])"
-                             for i in range(_BINS // 64))) <= limit
+                             for i in range(_BINS // 64))) <= _most_differing_bits(percent)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -108,6 +119,62 @@ def _sets_of(documents: DataFrame, nodes: DataFrame, wanted: DataFrame, words: i
             .select("node", "hashes").checkpoint())
 
 
+def _links_past_centres(members: DataFrame, labels: DataFrame, nodes: DataFrame, sets: DataFrame,
+                        percent: int) -> DataFrame:
+    """Links (a, b) between members of a bucket that its centre ``a`` has not brought together.
+
+    Where a bucket still spans several components, members outside the centre's component meet
+    all those of other components. The full sets are compared on the spot, each pair in the first
+    bucket it shares, and only links leave the task. Buckets above ``_BLOCK`` members are cut
+    into blocks that meet pair by pair.
+    """
+    own = (members.join(labels.toDF("b", "b_label"), "b", "left")
+           .join(labels.toDF("a", "a_label"), "a", "left")
+           .select("bucket", "band", F.col("b").alias("node"), F.coalesce("b_label", "b").alias(
+               "label"), F.coalesce("a_label", "a").alias("centre"),
+               F.ceil(F.col("members") / _BLOCK).cast("int").alias("blocks")).checkpoint())
+    mixed = own.where("label <> centre").select("bucket").distinct()
+    own = (own.join(mixed, "bucket", "left_semi")
+           .join(nodes.select("node", "bands", "sketch"), "node").join(sets, "node"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    apart = own.where("label <> centre").withColumn("i", block).withColumn("j", others)
+    own = own.withColumn("j", block).withColumn("i", others)
+    limit = _most_differing_bits(percent)
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        found: list[tuple[int, int]] = []
+        if len(left) and len(right):
+            a, b = ({name: table[name].to_numpy() for name in ("node", "label")}
+                    for table in (left, right))
+            centre, band = left["centre"][0].as_py(), left["band"][0].as_py()
+            wanted = (a["label"][:, None] != b["label"]) & (
+                (b["label"] == centre) | (a["node"][:, None] < b["node"]))
+            bits = [1 - 2 * np.unpackbits(_rows(table["sketch"]).view(np.uint8), axis=1)
+                    .astype(np.float32) for table in (left, right)]
+            wanted &= bits[0] @ bits[1].T >= _BINS - 2 * limit
+            bands = [_rows(table["bands"])[:, :band] for table in (left, right)]
+            for x, y in zip(bands[0].T, bands[1].T):
+                wanted &= x[:, None] != y
+            hashes = [table["hashes"].combine_chunks() for table in (left, right)]
+            joined = set()
+            for i, j in zip(*(x.tolist() for x in np.nonzero(wanted))):
+                meeting = (a["label"][i], b["label"][j])
+                if meeting not in joined:
+                    x, y = hashes[0][i].as_py(), hashes[1][j].as_py()
+                    common = _common_hashes(x, y)
+                    if common * 100 >= percent * ((len(x) + len(y)) // 8 - common):
+                        joined.add(meeting)
+                        found.append((a["node"][i], b["node"][j]))
+        columns = np.array(found, dtype=np.int64).reshape(-1, 2).T
+        return pa.table([pa.array(x) for x in columns], names=["a", "b"])
+
+    keys = ["bucket", "i", "j"]
+    apart = apart.toDF(*apart.columns)          # new columns, so that the two sides differ
+    return apart.groupBy(*keys).cogroup(own.groupBy(*keys)).applyInArrow(
+        compare, "a bigint, b bigint")
+
+
 def near_duplicates(documents: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
     """Group documents that share at least ``percent`` percent of their distinct word shingles.
 
@@ -125,7 +192,8 @@ def near_duplicates(documents: DataFrame, percent: int = 80, words: int = 5) ->
              .withColumn("node", F.monotonically_increasing_id()).checkpoint())
 
     bucket = Window.partitionBy("bucket")
-    buckets = (nodes.select(F.explode("bands").alias("bucket"), F.col("node").alias("b"))
+    buckets = (nodes.select(F.posexplode("bands").alias("band", "bucket"),
+                            F.col("node").alias("b"))
                .withColumns({"a": F.min("b").over(bucket), "members": F.count("*").over(bucket)})
                .where("members > 1 and a <> b").checkpoint())
 
@@ -140,18 +208,8 @@ def near_duplicates(documents: DataFrame, percent: int = 80, words: int = 5) ->
     links = _confirmed(stars, sets, percent).checkpoint()
     labels = connected_components(links)
 
-    # Where a bucket spans components, look for links that do not pass through its centre.
-    own = (wide.join(labels.toDF("b", "b_label"), "b", "left")
-           .join(labels.toDF("a", "a_label"), "a", "left").join(sketch("b"), "b")
-           .select("bucket", "b", "b_sketch", F.coalesce("b_label", "b").alias("b_label"),
-                   F.coalesce("a_label", "a").alias("centre_label")).checkpoint())
-    apart = own.where("b_label <> centre_label").select(
-        "bucket", F.col("b").alias("a"), F.col("b_sketch").alias("a_sketch"),
-        F.col("b_label").alias("a_label"))
-    missed = own.join(apart, "bucket").where(
-        "a_label <> b_label and (b_label = centre_label or a < b)").where(
-        _sketches_agree(percent)).select("a", "b").distinct()
-    labels = connected_components(links.union(_confirmed(missed, sets, percent)))
+    labels = connected_components(links.union(
+        _links_past_centres(wide, labels, nodes, sets, percent)))
 
     classes = nodes.select("node", "set_key", "doc_id").join(labels, "node", "left").select(
         "set_key", "doc_id", F.coalesce("label", "node").alias("label"))
