@@ -68,7 +68,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0,
         F.lit("\r\n\r"))                # the line separator adds the last \n
     (rows.join(repeated, "digest", "left").withColumn("base32", _base32(F.col("digest")))
      .withColumn("name", name).withColumn("http", http).select(record.alias("value"))
-     .write.option("compression", "gzip").option("lineSep", "\n").text(folder))
+     .write.options(compression="gzip", lineSep="\n", **{"zlib.compress.level": "BEST_SPEED"})
+     .text(folder))
 
 
 def _inflate(data: memoryview) -> Iterator[tuple[bytes, int]]:
