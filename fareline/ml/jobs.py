@@ -1,8 +1,8 @@
 """Tip-model jobs over a folder of input tables.
 
 The model is trained on the labelled feature rows of ``yellow_tripdata`` outside the
-evaluation split. Within one Spark application a model trained for a folder is reused by
-the jobs that apply it.
+evaluation split. Within one Spark application a model is reused by the jobs that apply it
+until the input files change.
 """
 
 from __future__ import annotations
@@ -34,9 +34,9 @@ from fareline.ml.tip_model import (
     tune,
 )
 from fareline.sources.tables import read_table, replace_table
-from fareline.storage import application_key, fresh_location
+from fareline.storage import application_key, input_version, lasting_folder, next_copy
 
-_MODELS: dict[tuple[str, str], tuple[PipelineModel, str]] = {}
+_MODELS: dict[tuple[str, str, str], tuple[PipelineModel, str]] = {}
 
 
 def feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,14 +55,23 @@ def eval_rows(spark, tables_dir):
     return split_rows(spark, tables_dir).where(F.col("is_eval")).drop("is_eval")
 
 
+def _save_named(spark: SparkSession, model: PipelineModel, name: str, tables_dir: str) -> str:
+    """Save a model under its lasting name, replacing an older one; returns the location."""
+    folder = lasting_folder(spark, f"models/{name}", tables_dir)
+    path = next_copy(spark, folder)
+    model.write().overwrite().save(f"{path}/model")
+    spark.range(1).coalesce(1).write.mode("append").parquet(path)       # marks it complete
+    return f"{path}/model"
+
+
 def trained_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, str]:
-    """The tip model for a folder of tables, trained once per application and saved under
-    the name ``tip_model`` in the shared folder; returns the model and where it is saved."""
-    key = (application_key(spark), tables_dir)
+    """The tip model for a folder of tables, trained again when its input files change and saved
+    under the lasting name ``tip_model``; returns the model and where it is saved."""
+    key = (application_key(spark), tables_dir,
+           input_version(read_table(spark, tables_dir, "yellow_tripdata")))
     if key not in _MODELS:
         model = fit_tip_model(train_rows(spark, tables_dir))
-        path = f"{fresh_location(spark, 'models')}/tip_model"
-        model.write().save(path)
+        path = _save_named(spark, model, "tip_model", tables_dir)
         _MODELS[key] = (model, path)
     return _MODELS[key]
 
@@ -70,7 +79,8 @@ def trained_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel,
 def run_ml_tip_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feature table, stored (replacing any earlier one) and read back."""
     return replace_table(feature_rows(spark, tables_dir),
-                         fresh_location(spark, "ml_tip_features"), "ml_tip_features")
+                         next_copy(spark, lasting_folder(spark, "ml_tip_features", tables_dir)),
+                         "ml_tip_features")
 
 
 def run_split_train_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,15 +149,15 @@ def run_tune_tip_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five penalty trials, two at a time; the best model is saved as ``tip_model_tuned``."""
     results = tune(train_rows(spark, tables_dir), eval_rows(spark, tables_dir))
     best = max(results, key=lambda t: (t.r2_score, -t.trial_id))
-    best.model.write().save(f"{fresh_location(spark, 'models')}/tip_model_tuned")
+    _save_named(spark, best.model, "tip_model_tuned", tables_dir)
     return trials_frame(spark, results)
 
 
 def run_export_tip_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save the model as version 1 of ``tip_model`` in a model registry folder, reload it and
-    return the stored weights."""
+    """Save the model as the next version of ``tip_model`` in the registry of its input folder,
+    reload it and return the stored weights."""
     model, _ = trained_model(spark, tables_dir)
-    root = fresh_location(spark, "model-registry")
+    root = lasting_folder(spark, "model-registry", tables_dir)
     version = save_version(model, root, "tip_model")
     load_version(root, "tip_model", version)
     return read_version_weights(spark, root, "tip_model", version)

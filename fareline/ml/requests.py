@@ -1,7 +1,8 @@
 """Batched JSON prediction requests: parsing, quarantine of unreadable ones, and scoring.
 
 A request body is ``{"instances": [{feature: value, ...}, ...]}``. Every feature is parsed as
-text first, so numbers sent as strings still read as numbers and ids keep their exact text.
+text first, so numbers sent as strings still read as numbers and ids keep their exact text. A list
+element that is not an object is an instance whose features are all NULL.
 """
 
 from __future__ import annotations
@@ -9,23 +10,26 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fareline.ml.features import FEATURES
 from fareline.ml.tip_model import PREDICTION, predict
 
 INSTANCE_SCHEMA = StructType([StructField(c, StringType(), True) for c in FEATURES])
-BODY_SCHEMA = StructType([StructField("instances", ArrayType(INSTANCE_SCHEMA), True)])
 
 
 def parse_requests(requests: DataFrame, body_col: str = "body") -> DataFrame:
     """Requests plus ``instances`` (the parsed list) and ``reason`` (NULL when scorable;
     'invalid_json', 'no_instances' or 'empty_instances' otherwise)."""
     body = F.col(body_col)
-    parsed = F.from_json(body, BODY_SCHEMA, {"mode": "PERMISSIVE"})
-    # get_json_object returns NULL for unparsable text, and also for the valid literal null.
-    valid = F.get_json_object(body, "$").isNotNull() | (F.trim(body) == "null")
-    out = requests.withColumn("instances", parsed["instances"])
+    # Inside brackets the strict parser also rejects text after the value; the list must then
+    # hold exactly that one value.
+    listed = F.concat(F.lit("["), body, F.lit("]"))
+    valid = F.try_parse_json(listed).isNotNull() & (
+        F.size(F.from_json(listed, "array<string>")) == 1)
+    elements = F.from_json(body, "instances array<string>")["instances"]
+    out = requests.withColumn("instances", F.transform(
+        elements, lambda element: F.from_json(element, INSTANCE_SCHEMA)))
     reason = (F.when(~valid, "invalid_json")
               .when(F.col("instances").isNull(), "no_instances")
               .when(F.size("instances") == 0, "empty_instances"))

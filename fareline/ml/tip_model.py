@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.ml.features import CATEGORICAL_FEATURES, FEATURES, LABEL, NUMERIC_FEATURES
+from fareline.storage import child_names
 
 PREDICTION = "predicted_tip_amount"
 NULL_LEVEL = "__NULL__"
@@ -293,18 +294,13 @@ def trials_frame(spark: SparkSession, results: list[Trial]) -> DataFrame:
 def save_version(model: PipelineModel, root: str, name: str) -> int:
     """Save ``model`` as the next numbered version under ``root/name`` and return it.
 
-    Versions are never overwritten: saving fails if the folder already exists. The weights
-    are stored beside the model as a small table carrying the version number.
+    The number follows the highest version folder, complete or not, so a save that stopped
+    midway is skipped and nothing is ever overwritten. The weights are stored beside the model
+    as a small table carrying the version number.
     """
     spark = SparkSession.getActiveSession()
-    try:
-        existing = spark.read.parquet(f"{root}/{name}/*/weights")
-        latest = existing.agg(F.max("version")).collect()[0][0] or 0
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        latest = 0
-    version = int(latest) + 1
+    numbers = [int(x) for x in child_names(spark, f"{root}/{name}") if x.isdigit()]
+    version = max(numbers, default=0) + 1
     model.write().save(f"{root}/{name}/{version}/model")
     terms_frame(spark, model_terms(model)).withColumn("version", F.lit(version).cast("bigint")) \
         .coalesce(1).write.parquet(f"{root}/{name}/{version}/weights")

@@ -129,9 +129,14 @@ def pickup_months(rows: DataFrame) -> list[str | None]:
 
 
 def merge_insert_only(spark: SparkSession, batch: DataFrame, raw_path: str,
-                      svc: TripService, months: list[str | None] | None = None) -> None:
+                      svc: TripService, months: list[str | None] | None = None,
+                      unfinished: list[str] | None = None) -> None:
     """Append the rows of ``batch`` whose fingerprint the raw table lacks.
 
+    Rows already stored from the files named in ``unfinished`` are what an interrupted load
+    left behind: they do not count as known fingerprints, and each takes the place of one equal
+    row of the batch, so a rerun ends with the same table as a load that never stopped.
+
     Only the target's key column is read, and only in the pickup months of the batch
     (``months``, computed from the batch when not given): a fingerprint contains the pickup
     time, so no other month can hold a match. The months become a static partition filter
@@ -146,23 +151,35 @@ def merge_insert_only(spark: SparkSession, batch: DataFrame, raw_path: str,
     in_months = F.col(MONTH_PARTITION).isin(dated) if dated else F.lit(False)
     if len(dated) < len(months):
         in_months = in_months | F.col(MONTH_PARTITION).isNull()
-    keys = target.where(in_months).select("unique_row_id").distinct()
+    target = target.where(in_months)
+    left_behind = target.where(F.col("filename").isin(unfinished or []))
+    if unfinished and not left_behind.isEmpty():
+        left_behind = left_behind.select(*svc.raw_schema.names, MONTH_PARTITION).checkpoint()
+        target = target.where(~F.col("filename").isin(unfinished))
+    else:
+        left_behind = None
+    keys = target.select("unique_row_id").distinct()
     new = batch.join(keys, "unique_row_id", "left_anti")
-    out = new.select(*svc.raw_schema.names, MONTH_PARTITION).hint("rebalance", MONTH_PARTITION)
-    out.write.mode("append").partitionBy(MONTH_PARTITION).parquet(raw_path)
+    out = new.select(*svc.raw_schema.names, MONTH_PARTITION)
+    if left_behind is not None:
+        out = out.exceptAll(left_behind)
+    out.hint("rebalance", MONTH_PARTITION).write.mode("append").partitionBy(MONTH_PARTITION).parquet(raw_path)
 
 
 def merge_files(spark: SparkSession, files: DataFrame, raw_path: str, svc: TripService,
-                file_col: str | None = None) -> None:
+                names: list[str], file_col: str | None = None) -> None:
     """Merge rows read from one or more monthly files into the raw table: keep each row only
     from the earliest file holding its fingerprint, then insert the unseen fingerprints.
 
     The keyed rows feed both the earliest-file reduction and the rows it keeps; saving them
     once to the shared checkpoint folder avoids parsing and hashing the files twice and lets
-    work lost with an executor be read back instead of recomputed.
+    work lost with an executor be read back instead of recomputed. ``names`` are the files'
+    names; those not recorded as loaded may have been loaded in part.
     """
+    done = loaded_files(spark, raw_path)
     keyed = keyed_batch(files, svc, file_col).checkpoint()
-    merge_insert_only(spark, first_file_rows(keyed), raw_path, svc, pickup_months(keyed))
+    merge_insert_only(spark, first_file_rows(keyed), raw_path, svc, pickup_months(keyed),
+                      [name for name in names if name not in done])
 
 
 def _log_path(raw_path: str) -> str:
@@ -201,8 +218,9 @@ def load_files(spark: SparkSession, csv_paths: list[str], raw_path: str, svc: Tr
     todo = [p for p in csv_paths if posixpath.basename(p).removesuffix(".gz") not in done]
     if todo:
         files = read_csv_positional(spark, todo, svc.load_schema, validate_all_columns=False)
-        merge_files(spark, files, raw_path, svc)
-        record_loaded(spark, raw_path, [posixpath.basename(p).removesuffix(".gz") for p in todo])
+        names = [posixpath.basename(p).removesuffix(".gz") for p in todo]
+        merge_files(spark, files, raw_path, svc, names)
+        record_loaded(spark, raw_path, names)
     return read_raw_table(spark, raw_path, svc)
 
 
@@ -239,11 +257,12 @@ def pending_months(spark: SparkSession, loaded: dict[str, DataFrame], first: str
         part = calendar.select(F.lit(svc).alias("service"),
                                F.date_format("m", "yyyy-MM").alias("month"))
         wanted = part if wanted is None else wanted.unionByName(part)
-        files = table.select(F.col("filename").alias("__loaded"))
+        files = table.select(F.lit(svc).alias("__service"), F.col("filename").alias("__loaded"))
         names = files if names is None else names.unionByName(files)
     wanted = wanted.withColumn(
         "file_name", F.concat(F.col("service"), F.lit("_tripdata_"), F.col("month"), F.lit(".csv")))
-    return wanted.join(names.distinct(), wanted["file_name"] == F.col("__loaded"), "left_anti")
+    return wanted.join(names.distinct(), (F.col("service") == F.col("__service")) & (
+        F.col("file_name") == F.col("__loaded")), "left_anti")
 
 
 def load_audit(spark: SparkSession, csv_paths: dict[str, list[str]],
@@ -255,13 +274,15 @@ def load_audit(spark: SparkSession, csv_paths: dict[str, list[str]],
         svc = SERVICES[svc_name]
         files = read_csv_positional(spark, paths, svc.load_schema, validate_all_columns=False)
         keyed = with_row_fingerprint(
-            files.withColumn("file_name", source_file_name())
-                 .withColumn("file_bytes", F.col("_metadata.file_size")), svc)
-        per_key = keyed.groupBy("file_name", "unique_row_id").agg(
-            F.count(F.lit(1)).alias("n"), F.max("file_bytes").alias("file_bytes"))
-        per_file = per_key.groupBy("file_name").agg(
-            F.sum("n").alias("file_rows"), F.count(F.lit(1)).alias("__keys"),
-            F.max("file_bytes").alias("file_bytes"))
+            files.withColumn("file_name", source_file_name()), svc)
+        per_file = (keyed.groupBy("file_name", "unique_row_id").agg(F.count(F.lit(1)).alias("n"))
+                    .groupBy("file_name").agg(F.sum("n").alias("file_rows"),
+                                              F.count(F.lit(1)).alias("__keys")))
+        # The list of files, without their content: one with only a header has a row as well.
+        listed = spark.read.format("binaryFile").load(paths).select(
+            F.regexp_replace(F.element_at(F.split("path", "/"), -1), r"\.gz$", "").alias("file_name"),
+            F.col("length").alias("file_bytes"))
+        per_file = listed.join(per_file, "file_name", "left").na.fill(0, ["file_rows", "__keys"])
         stored = read_raw_table(spark, raw_paths[svc_name], svc) \
             .groupBy(F.col("filename").alias("file_name")) \
             .agg(F.count(F.lit(1)).alias("stored_rows"))

@@ -20,13 +20,15 @@ from fareline.sources.layouts import (
     write_periods,
 )
 from fareline.sources.tables import read_table
-from fareline.storage import application_key, fresh_location
+from fareline.storage import (
+    application_key, fresh_location, input_version, lasting_folder, next_copy)
 
 PARTITIONED_TABLE = "yellow_tripdata_partitioned"
 CLUSTERED_TABLE = "yellow_tripdata_clustered"
 
-# Day-partitioned tables written in this application, by (application id, input folder).
-_STORED: dict[tuple[str, str], str] = {}
+# Day-partitioned tables written in this application, by (application id, input folder,
+# fingerprint of the input files).
+_STORED: dict[tuple[str, str, str], str] = {}
 
 
 def store_trips_by_day(spark: SparkSession, trips: DataFrame, path: str,
@@ -52,16 +54,28 @@ def _yellow(spark, d):
     return read_table(spark, d, "yellow_tripdata")
 
 
+def _location(spark, name, tables_dir):
+    return next_copy(spark, lasting_folder(spark, name, tables_dir))
+
+
+def _input_key(spark, tables_dir):
+    return application_key(spark), tables_dir, input_version(_yellow(spark, tables_dir))
+
+
 def run_write_trips_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = fresh_location(spark, PARTITIONED_TABLE)
+    """All yellow trips stored by pickup day; a rerun replaces the table."""
+    key = _input_key(spark, tables_dir)
+    path = _location(spark, PARTITIONED_TABLE, tables_dir)
     stored = store_trips_by_day(spark, _yellow(spark, tables_dir), path)
-    _STORED[(application_key(spark), tables_dir)] = path
+    for old in [k for k, where in _STORED.items() if where == path or k[:2] == key[:2]]:
+        del _STORED[old]
+    _STORED[key] = path
     return stored
 
 
 def partitioned_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The day-partitioned yellow table, written once per application and then reused."""
-    key = (application_key(spark), tables_dir)
+    """The day-partitioned yellow table, written again only when its input files change."""
+    key = _input_key(spark, tables_dir)
     if key not in _STORED:
         return run_write_trips_partitioned(spark, tables_dir)
     schema = _yellow(spark, tables_dir).schema
@@ -70,7 +84,8 @@ def partitioned_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_write_trips_clustered(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_trips_by_day(spark, _yellow(spark, tables_dir),
-                              fresh_location(spark, CLUSTERED_TABLE), cluster_by=["VendorID"])
+                              _location(spark, CLUSTERED_TABLE, tables_dir),
+                              cluster_by=["VendorID"])
 
 
 def run_write_trips_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import posixpath
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType, TimestampNTZType
 
@@ -122,17 +122,18 @@ def convert_csv_to_parquet(spark: SparkSession, csv_paths: list[str], out_dir: s
     """
     df = read_csv_by_name(spark, csv_paths, types, file_name_col="__source")
     out_name = F.regexp_replace(F.col("__source"), r"\.csv(\.gz)?$", ".parquet")
-    df.withColumn("parquet_file", out_name).drop("__source").write.mode("overwrite") \
+    seen = Observation()
+    df.withColumn("parquet_file", out_name).drop("__source").observe(
+        seen, F.collect_set("parquet_file").alias("files")).write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic") \
         .partitionBy("parquet_file").parquet(out_dir)
-    written = spark.read.parquet(out_dir)
-    produced = {r[0] for r in written.select("parquet_file").distinct().collect()}
+    produced = set(seen.get["files"])
     expected = {posixpath.basename(p).removesuffix(".gz").removesuffix(".csv") + ".parquet"
                 for p in csv_paths}
     empty = sorted(expected - produced)
     if empty:
         raise ValueError(f"CSV files without data rows were not converted: {empty}")
-    return written
+    return spark.read.parquet(out_dir).where(F.col("parquet_file").isin(sorted(produced)))
 
 
 def read_parquet_files(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -140,21 +141,31 @@ def read_parquet_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.parquet(*paths)
 
 
+def _path_pattern(glob: str) -> str:
+    """A regular expression for the file paths that a glob of *, ? and {a,b} matches, or the
+    files of a folder it matches."""
+    marks = {"*": "[^/]*", "?": "[^/]", "{": "(?:", "}": ")", ",": "|"}
+    path = "".join(marks.get(c, c if c.isalnum() or c in "/_-=" else f"[{c}]") for c in glob)
+    return f"(?:^|:|//){path.removeprefix('file:')}(?:/[^/]*)?$"
+
+
 def register_external_table(spark: SparkSession, name: str, patterns: list[str],
                             file_format: str = "parquet") -> DataFrame:
     """Name the files matched by path ``patterns`` as one queryable view, copying no data.
 
     The view is defined by SQL text, so every read lists the files again and sees files
-    added since. Patterns in the same folder are combined into one brace glob, so a file
-    matched by two patterns is read once.
+    added since. Patterns in the same folder are combined into one brace glob, and each further
+    folder leaves out what earlier ones match, so a file matched by two patterns is read once.
     """
     by_dir: dict[str, list[str]] = defaultdict(list)
     for p in patterns:
         folder, leaf = posixpath.split(p)
         by_dir[folder].append(leaf)
-    parts = []
+    parts, earlier = [], []
     for folder, leaves in by_dir.items():
         glob = leaves[0] if len(leaves) == 1 else "{" + ",".join(leaves) + "}"
-        parts.append(f"SELECT * FROM {file_format}.`{folder}/{glob}`")
+        rest = "".join(f" AND NOT _metadata.file_path RLIKE '{x}'" for x in earlier)
+        parts.append(f"SELECT * FROM {file_format}.`{folder}/{glob}` WHERE true{rest}")
+        earlier += [_path_pattern(f"{folder}/{leaf}") for leaf in leaves]
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS " + " UNION ALL ".join(parts))
     return spark.table(name)

@@ -7,8 +7,10 @@ executor can reach, never under a machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
+import zlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -27,6 +29,48 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/fareline/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _files(spark: SparkSession, folder: str):
+    """The folder as a Hadoop path, with its file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def lasting_folder(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The folder of a named result, the same in every session for one input folder."""
+    return f"{shared_root(spark)}/fareline/{name}-{zlib.crc32(tables_dir.encode()):08x}"
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names inside a folder; none if it does not exist."""
+    path, files = _files(spark, folder)
+    return [x.getPath().getName() for x in files.listStatus(path)] if files.exists(path) else []
+
+
+def latest_copy(spark: SparkSession, folder: str) -> str | None:
+    """The last complete copy of a stored result, or None."""
+    done = []
+    for name in child_names(spark, folder):
+        mark, files = _files(spark, f"{folder}/{name}/_SUCCESS")
+        if files.exists(mark):
+            done.append((files.getFileStatus(mark).getModificationTime(), name))
+    return f"{folder}/{max(done)[1]}" if done else None
+
+
+def next_copy(spark: SparkSession, folder: str) -> str:
+    """Where to write the next copy of a result: over the older of two, so that readers of the
+    latest are not disturbed and reruns never pile up."""
+    latest = latest_copy(spark, folder)
+    return f"{folder}/copy-{0 if latest is None or latest.endswith('1') else 1}"
+
+
+def input_version(rows: DataFrame) -> str:
+    """A fingerprint of the files behind a scan: it changes with their names, sizes or times."""
+    count, files = rows.select(F.xxhash64(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias(
+        "file")).distinct().agg(F.count("*"), F.bit_xor("file")).first()
+    return f"{count}-{files}"
+
+
 def application_key(spark: SparkSession) -> str:
     """Identifies the running Spark application, for results reused within it."""
     return spark.conf.get("spark.app.id", None) or str(id(spark))

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from fareline.ml.requests import instances, parse_requests, quarantined
 from fareline.ml.tip_model import PREDICTION, predict
 from fareline.ml.features import FEATURES
+from fareline.streaming.trip_files import ANY_AGE
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -30,7 +31,7 @@ def start_request_scoring_stream(spark: SparkSession, source_dir: str, schema: S
     Scored instances go to ``out_dir/scored`` and unreadable requests, with their reason,
     to ``out_dir/quarantine``. Requests are scored in arrival order with no lateness cutoff.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)

@@ -11,6 +11,9 @@ from fareline.schemas import TripService
 
 SOURCE_FILE = "__source_file"
 
+# By default Spark ignores files a week older than the newest one it has seen.
+ANY_AGE = "36500d"
+
 
 def start_trip_file_stream(spark: SparkSession, landing_dir: str, raw_path: str,
                            checkpoint: str, svc: TripService,
@@ -28,7 +31,8 @@ def start_trip_file_stream(spark: SparkSession, landing_dir: str, raw_path: str,
     """
     ensure_raw_table(spark, raw_path, svc)
     reader = (spark.readStream.schema(svc.load_schema).option("header", True)
-              .option("enforceSchema", True).option("mode", "FAILFAST"))
+              .option("enforceSchema", True).option("mode", "FAILFAST")
+              .option("maxFileAge", ANY_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.csv(landing_dir).select("*", F.col("_metadata.file_name").alias(SOURCE_FILE))
@@ -37,8 +41,9 @@ def start_trip_file_stream(spark: SparkSession, landing_dir: str, raw_path: str,
         names = [r[0] for r in batch.select(SOURCE_FILE).distinct().collect()]
         if not names:
             return
-        merge_files(spark, batch, raw_path, svc, file_col=SOURCE_FILE)
-        record_loaded(spark, raw_path, [n.removesuffix(".gz") for n in names])
+        names = [n.removesuffix(".gz") for n in names]
+        merge_files(spark, batch, raw_path, svc, names, file_col=SOURCE_FILE)
+        record_loaded(spark, raw_path, names)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
