@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.llm import sanitise
+from fareline.llm.flat import limit_batches
 from fareline.llm.language import fit_languages, predict_language
 from fareline.llm.neardup import near_duplicates
 from fareline.llm.packing import pack_documents
@@ -23,18 +24,21 @@ from fareline.storage import fresh_location, table_path
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose text is null or has no letter, so that no language can be told."""
+    limit_batches(spark)
     found = predict_language(F.col("text"), fit_languages(docs))
     return docs.where(found["lang_pred"] != "und")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not; null texts stay."""
+    limit_batches(spark)
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
     return docs.where(toxicity(F.col("text"), fit_toxicity(docs, labels))["score"] < 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group; rows without doc_id stay."""
+    limit_batches(spark)
     extra = near_duplicates(docs).where("not kept").select("doc_id")
     return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
 
@@ -50,6 +54,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 2,048 tokens."""
+    limit_batches(spark)
     return pack_documents(docs, tokenizer_file())
 
 

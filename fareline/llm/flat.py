@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 _BASE = 0x9E3779B97F4A7C15 | 1                      # odd, so it has an inverse modulo 2**64
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -79,6 +80,17 @@ WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 NOT_ALPHANUMERIC = bytes(b for b in range(128) if not chr(b).isalnum())
 
 
+def limit_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send at most ``rows`` rows at a time to Python in this session.
+
+    Spark's default of 10,000 suits short rows; as many whole documents fill an executor's memory
+    several times over, in the JVM's Arrow buffers and in each Python worker.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, rows)
+
+
 class Words(NamedTuple):
     """Words of a slice of a batch; those of its row ``i`` are ``offsets[i]:offsets[i + 1]``."""
 

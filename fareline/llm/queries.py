@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fareline.llm import sanitise, warc
 from fareline.llm.bpe import decode_ids, encode_text
 from fareline.llm.exact_search import exact_top_k
+from fareline.llm.flat import limit_batches
 from fareline.llm.forest_search import nearest
 from fareline.llm.language import fit_languages, predict_language
 from fareline.llm.learning import bounded_sample, is_held_out
@@ -29,6 +30,7 @@ def tokenizer_file() -> str:
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    limit_batches(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
