@@ -100,7 +100,6 @@ def revealing_terms(documents: DataFrame, threshold: float = 0.9, support: int =
     values = near.groupBy("value").agg(F.count("*").alias("of_value"))
     terms = (documents.select(F.explode(F.array_distinct(F.regexp_extract_all(
         F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("term"))
-        .join(joint.select("term").distinct(), "term", "left_semi")
         .groupBy("term").agg(F.count("*").alias("of_term")))
     total = F.lit(documents.count() + near.count())
     told = 1 - (F.log(F.greatest("of_term", "joint")) - F.log("joint")) / (
