@@ -110,7 +110,8 @@ def fit_languages(labelled: DataFrame, per_language: int = 500) -> LanguageModel
                           per_language)
     table = rows.select("lang", share("text").alias("features")).toArrow()
     labels = np.array(table["lang"].to_pylist(), dtype=object)
-    features = np.frombuffer(b"".join(table["features"].to_pylist()), np.float32)
+    features = table["features"].combine_chunks()
+    features = np.frombuffer(features.buffers()[2] or b"", np.float32, len(features) * _BUCKETS)
     features = features.reshape(-1, _BUCKETS)
     families = np.array([_FAMILY_OF.get(label, label) for label in labels], dtype=object)
     family = _fit_choice(features, families)

@@ -30,15 +30,16 @@ def fit_linear_svm(features: np.ndarray, positive: np.ndarray, penalty: float =
 
     Minimises the squared hinge loss by accelerated gradient descent; both classes weigh alike.
     """
-    rows = np.hstack([features, np.ones((len(features), 1), features.dtype)])
     sign = np.where(positive, 1.0, -1.0).astype(features.dtype)
     share = np.where(positive, 0.5 / max(positive.sum(), 1), 0.5 / max((~positive).sum(), 1))
     share = share.astype(features.dtype)
-    rate = 1 / (2 * (share * (rows ** 2).sum(axis=1)).sum() + penalty)
-    weights = ahead = np.zeros(rows.shape[1], features.dtype)
+    sizes = np.einsum("ij,ij->i", features, features) + 1       # the 1 belongs to the bias
+    rate = 1 / (2 * (share * sizes).sum() + penalty)
+    weights = ahead = np.zeros(features.shape[1] + 1, features.dtype)
     for step in range(steps):
-        slack = np.maximum(0, 1 - sign * (rows @ ahead))
-        gradient = penalty * ahead - 2 * rows.T @ (share * sign * slack)
+        slack = np.maximum(0, 1 - sign * (features @ ahead[:-1] + ahead[-1]))
+        pull = share * sign * slack
+        gradient = penalty * ahead - 2 * np.append(pull @ features, pull.sum())
         new = ahead - rate * gradient
         ahead = new + step / (step + 3) * (new - weights)
         weights = new
