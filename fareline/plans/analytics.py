@@ -95,10 +95,15 @@ def trips_in_year(yellow: DataFrame, green: DataFrame, year: int = 2020) -> Data
 
 def trips_in_year_trunc(yellow: DataFrame, year: int = 2020,
                         pickup_col: str = "tpep_pickup_datetime") -> DataFrame:
-    """Trips whose pickup truncated to the year equals that year's first instant."""
-    first = _ts(f"{year:04d}-01-01 00:00:00")
-    truncated = F.date_trunc("YEAR", F.col(pickup_col)).cast("timestamp_ntz")
-    return yellow.where(truncated == first).agg(F.count(F.lit(1)).alias("trips"))
+    """Trips whose pickup truncated to the year equals that year's first instant.
+
+    The year's own range stands beside the truncation, because only a plain comparison reaches
+    the Parquet scan.
+    """
+    first, end = _year_bounds(year)
+    pickup = F.col(pickup_col)
+    truncated = F.date_trunc("YEAR", pickup).cast("timestamp_ntz")
+    return yellow.where((pickup >= first) & (pickup < end) & (truncated == first)).agg(F.count(F.lit(1)).alias("trips"))
 
 
 def zero_fare_trips(yellow: DataFrame) -> DataFrame:
