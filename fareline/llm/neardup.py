@@ -14,6 +14,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,8 +82,14 @@ def _count_common(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def _rows(lists: pa.ChunkedArray) -> np.ndarray:
-    """Equally long lists as the rows of a matrix."""
-    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
+    """Equally long lists, possibly empty ones, as the rows of a matrix."""
+    flat = lists.combine_chunks().flatten().to_numpy()
+    return flat.reshape(len(lists), len(flat) // max(1, len(lists)))
+
+
+def _small(ids: DataFrame) -> DataFrame:
+    """Mark a table of ids for broadcast if a count shows that it is within the bound."""
+    return F.broadcast(ids) if ids.count() <= _BROADCAST_ROWS else ids
 
 
 def _most_differing_bits(percent: int) -> float:
@@ -98,81 +105,116 @@ def _sketches_agree(percent: int) -> Column:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose full sets are similar enough."""
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("node").alias(name), F.col("hashes").alias(f"{name}_hashes"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
+    left = sets.withColumnsRenamed({"node": "a", "hashes": "a_hashes"}).join(_small(pairs), "a")
+    right = sets.withColumnsRenamed({"node": "b", "hashes": "b_hashes"}).join(
+        _small(pairs.select("b").distinct()), "b", "left_semi")
+    return (left.join(right, "b")
             .withColumn("common", F.arrow_udf(_count_common, "bigint")("a_hashes", "b_hashes"))
             .where(F.col("common") * 100 >= percent * (
                 (F.length("a_hashes") + F.length("b_hashes")) / 8 - F.col("common")))
             .select("a", "b"))
 
 
+def _star_links(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that join the same nodes as all similar pairs of ``stars`` (a, b, first) do.
+
+    A node often has a different centre in each of its buckets. It is compared with the smallest
+    one first, then only with those that have not come together with it that way.
+    """
+    links = _confirmed(stars.where("a = first").select("a", "b"), sets, percent).checkpoint()
+    rest = (stars.where("a <> first")
+            .join(links.toDF("a_parent", "a"), "a", "left")
+            .join(links.toDF("b_parent", "b"), "b", "left")
+            .where("b_parent is null or b_parent not in (a, coalesce(a_parent, a))")
+            .select("a", "b").checkpoint())
+    return links.union(_confirmed(rest, sets, percent)).checkpoint()
+
+
 def _sets_of(documents: DataFrame, nodes: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """Full shingle sets (node, hashes) of the wanted nodes, from one of each node's texts."""
     wanted = wanted.distinct().join(nodes.select("node", "doc_id", "set_key"), "node").checkpoint()
-    chosen = wanted.select("doc_id")
-    if wanted.count() <= _BROADCAST_ROWS:       # texts then need not be shuffled
-        chosen = F.broadcast(chosen)
-    return (documents.join(chosen, "doc_id", "left_semi")
+    return (documents.join(_small(wanted.select("doc_id")), "doc_id", "left_semi")
             .select(_full_sets(words).alias("full")).select("full.*")
-            .join(wanted.select("node", "set_key"), "set_key").dropDuplicates(["node"])
+            .join(_small(wanted.select("node", "set_key")), "set_key").dropDuplicates(["node"])
             .select("node", "hashes").checkpoint())
 
 
+def _promising(left: pa.Table, right: pa.Table, percent: int) -> np.ndarray:
+    """Which rows of ``left`` may be similar to which of ``right`` and meet here first."""
+    a, b = ({name: table[name].to_numpy() for name in ("node", "label")}
+            for table in (left, right))
+    found = (a["label"][:, None] != b["label"]) & (
+        (b["label"] == right["centre"].to_numpy()) | (a["node"][:, None] < b["node"]))
+    bits = [1 - 2 * np.unpackbits(_rows(table["sketch"]).view(np.uint8), axis=1)
+            .astype(np.float32) for table in (left, right)]
+    found &= bits[0] @ bits[1].T >= _BINS - 2 * _most_differing_bits(percent)
+    for x, y in zip(_rows(left["earlier"]).T, _rows(right["earlier"]).T):
+        found &= x[:, None] != y
+    return found
+
+
+def _sides(block: pa.Table) -> tuple[pa.Table, pa.Table]:
+    apart = block["apart"].combine_chunks()
+    return block.filter(apart), block.filter(pc.invert(apart))
+
+
 def _links_past_centres(members: DataFrame, labels: DataFrame, nodes: DataFrame, sets: DataFrame,
                         percent: int) -> DataFrame:
     """Links (a, b) between members of a bucket that its centre ``a`` has not brought together.
 
     Where a bucket still spans several components, members outside the centre's component meet
-    all those of other components. The full sets are compared on the spot, each pair in the first
-    bucket it shares, and only links leave the task. Buckets above ``_BLOCK`` members are cut
-    into blocks that meet pair by pair.
+    all those of other components, each pair in the first bucket it shares. Sketches meet first;
+    full sets are sent only to blocks where a sketch calls for them, and only links leave those.
+    Buckets above ``_BLOCK`` members are cut into blocks that meet pair by pair.
     """
     own = (members.join(labels.toDF("b", "b_label"), "b", "left")
            .join(labels.toDF("a", "a_label"), "a", "left")
-           .select("bucket", "band", F.col("b").alias("node"), F.coalesce("b_label", "b").alias(
-               "label"), F.coalesce("a_label", "a").alias("centre"),
-               F.ceil(F.col("members") / _BLOCK).cast("int").alias("blocks")).checkpoint())
-    mixed = own.where("label <> centre").select("bucket").distinct()
-    own = (own.join(mixed, "bucket", "left_semi")
-           .join(nodes.select("node", "bands", "sketch"), "node").join(sets, "node"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    apart = own.where("label <> centre").withColumn("i", block).withColumn("j", others)
-    own = own.withColumn("j", block).withColumn("i", others)
-    limit = _most_differing_bits(percent)
-
-    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        found: list[tuple[int, int]] = []
-        if len(left) and len(right):
-            a, b = ({name: table[name].to_numpy() for name in ("node", "label")}
-                    for table in (left, right))
-            centre, band = left["centre"][0].as_py(), left["band"][0].as_py()
-            wanted = (a["label"][:, None] != b["label"]) & (
-                (b["label"] == centre) | (a["node"][:, None] < b["node"]))
-            bits = [1 - 2 * np.unpackbits(_rows(table["sketch"]).view(np.uint8), axis=1)
-                    .astype(np.float32) for table in (left, right)]
-            wanted &= bits[0] @ bits[1].T >= _BINS - 2 * limit
-            bands = [_rows(table["bands"])[:, :band] for table in (left, right)]
-            for x, y in zip(bands[0].T, bands[1].T):
-                wanted &= x[:, None] != y
-            hashes = [table["hashes"].combine_chunks() for table in (left, right)]
-            joined = set()
-            for i, j in zip(*(x.tolist() for x in np.nonzero(wanted))):
-                meeting = (a["label"][i], b["label"][j])
-                if meeting not in joined:
-                    x, y = hashes[0][i].as_py(), hashes[1][j].as_py()
-                    common = _common_hashes(x, y)
-                    if common * 100 >= percent * ((len(x) + len(y)) // 8 - common):
-                        joined.add(meeting)
-                        found.append((a["node"][i], b["node"][j]))
-        columns = np.array(found, dtype=np.int64).reshape(-1, 2).T
+           .select("bucket", "band", "members", F.col("b").alias("node"),
+                   F.coalesce("b_label", "b").alias("label"),
+                   F.coalesce("a_label", "a").alias("centre")))
+    mixed = own.where("label <> centre").groupBy("bucket").agg(F.count("*").alias("outside"))
+    own = own.join(mixed, "bucket").checkpoint()
+    # A band's upper half tells it apart well enough and is half as much to send.
+    own = own.join(nodes.select("node", "bands", "sketch"), "node").select(
+        "bucket", "node", "label", "centre", "sketch", F.transform(
+            F.slice("bands", 1, F.col("band")), lambda x: F.shiftright(x, 32).cast("int")
+        ).alias("earlier"),
+        *(F.ceil(F.col(side) / _BLOCK).cast("int").alias(side) for side in ("outside", "members")))
+
+    def blocks(rows: DataFrame, apart: bool) -> DataFrame:
+        mine, theirs = ("outside", "members") if apart else ("members", "outside")
+        place = [F.pmod(F.xxhash64("node"), F.col(mine)).cast("int").alias("i" if apart else "j"),
+                 F.explode(F.sequence(F.lit(0), F.col(theirs) - 1)).alias("j" if apart else "i")]
+        return rows.select("*", F.lit(apart).alias("apart"), *place).drop(mine, theirs)
+
+    both = blocks(own.where("label <> centre"), True).unionByName(blocks(own, False))
+
+    def keep_promising(block: pa.Table) -> pa.Table:
+        left, right = _sides(block)
+        found = _promising(left, right, percent)
+        return pa.concat_tables([left.filter(pa.array(found.any(axis=1))),
+                                 right.filter(pa.array(found.any(axis=0)))])
+
+    def compare(block: pa.Table) -> pa.Table:
+        left, right = _sides(block)
+        hashes = [table["hashes"].combine_chunks() for table in (left, right)]
+        nodes, labels = ([table[name].to_pylist() for table in (left, right)]
+                         for name in ("node", "label"))
+        joined, links = set(), []
+        for i, j in np.argwhere(_promising(left, right, percent)).tolist():
+            meeting = (labels[0][i], labels[1][j])
+            if meeting not in joined:
+                x, y = hashes[0][i].as_py(), hashes[1][j].as_py()
+                common = _common_hashes(x, y)
+                if common * 100 >= percent * ((len(x) + len(y)) // 8 - common):
+                    joined.add(meeting)
+                    links.append((nodes[0][i], nodes[1][j]))
+        columns = np.array(links, dtype=np.int64).reshape(-1, 2).T
         return pa.table([pa.array(x) for x in columns], names=["a", "b"])
 
     keys = ["bucket", "i", "j"]
-    apart = apart.toDF(*apart.columns)          # new columns, so that the two sides differ
-    return apart.groupBy(*keys).cogroup(own.groupBy(*keys)).applyInArrow(
-        compare, "a bigint, b bigint")
+    promising = both.groupBy(*keys).applyInArrow(keep_promising, both.schema).checkpoint()
+    return promising.join(sets, "node").groupBy(*keys).applyInArrow(compare, "a bigint, b bigint")
 
 
 def near_duplicates(documents: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
@@ -201,13 +243,14 @@ def near_duplicates(documents: DataFrame, percent: int = 80, words: int = 5) ->
         return nodes.select(F.col("node").alias(name), F.col("sketch").alias(f"{name}_sketch"))
 
     stars = (buckets.select("a", "b").distinct().join(sketch("a"), "a").join(sketch("b"), "b")
-             .where(_sketches_agree(percent)).select("a", "b").checkpoint())
+             .where(_sketches_agree(percent))
+             .select("a", "b", F.min("a").over(Window.partitionBy("b")).alias("first"))
+             .checkpoint())
     wide = buckets.where("members > 2")
     sets = _sets_of(documents, nodes, stars.select(F.col("a").alias("node")).union(
         stars.select("b")).union(wide.select("b")), words)
-    links = _confirmed(stars, sets, percent).checkpoint()
+    links = _star_links(stars, sets, percent)
     labels = connected_components(links)
-
     labels = connected_components(links.union(
         _links_past_centres(wide, labels, nodes, sets, percent)))
 
