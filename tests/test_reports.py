@@ -1,8 +1,15 @@
 """Reports on hand-made rows (all values made up)."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from fareline.plans.reports import monthly_zone_revenue, pickup_lag_by_file, trip_anomalies_by_file
+from fareline.plans.reports import (
+    compare_partition_grains,
+    monthly_zone_revenue,
+    peak_trips_in_progress,
+    pickup_lag_by_file,
+    trip_anomalies_by_file,
+)
 from fareline.plans.staging import stage_green_trips, stage_yellow_trips, trip_fact, zone_dimension
 from tests.rows import green, ts, yellow, zones
 
@@ -39,7 +46,28 @@ def test_revenue_trips_add_up_to_the_fact(spark):
     fact = trip_fact(stage_green_trips(g), stage_yellow_trips(y), zone_dimension(zones(spark)),
                      keep_service_type=True)
     rev = monthly_zone_revenue(fact)
-    assert rev.agg(F.sum("total_monthly_trips")).collect()[0][0] == fact.count() == 4
+    assert rev.agg(F.sum("trips")).collect()[0][0] == fact.count() == 4
     jan = rev.where((F.col("service_type") == "Yellow")
-                    & (F.col("revenue_month") == F.lit("2019-01-01").cast("date"))).collect()[0]
-    assert float(jan["revenue_monthly_fare_amount"]) == 15.25 and jan["total_monthly_trips"] == 2
+                    & (F.col("month") == F.lit("2019-01-01").cast("date"))).collect()[0]
+    assert float(jan["sum_fare_amount"]) == 15.25 and jan["trips"] == 2
+
+
+def test_a_long_trip_is_under_way_on_the_days_between(spark):
+    y = yellow(spark, {"tpep_pickup_datetime": ts(2019, 1, 1, 20), "tpep_dropoff_datetime": ts(2019, 1, 5)},
+               {"tpep_pickup_datetime": ts(2019, 1, 1, 20), "tpep_dropoff_datetime": ts(2019, 1, 5)},
+               {"tpep_pickup_datetime": ts(2019, 1, 2, 7), "tpep_dropoff_datetime": ts(2019, 1, 2, 8)},
+               {"tpep_pickup_datetime": ts(2019, 1, 2, 8), "tpep_dropoff_datetime": ts(2019, 1, 2, 9)},
+               {"tpep_pickup_datetime": ts(2019, 1, 9, 8), "tpep_dropoff_datetime": ts(2019, 1, 9, 7)})
+    rows = peak_trips_in_progress(y, green(spark, {}).limit(0)).orderBy("day").collect()
+    assert [(r.day.day, r.peak_trips, r.peak_time) for r in rows] == [
+        (1, 1, ts(2019, 1, 1, 20)), (2, 2, ts(2019, 1, 2, 7)), (3, 1, ts(2019, 1, 3)),
+        (4, 1, ts(2019, 1, 4))]
+
+
+def test_many_daily_partitions_give_a_warning(spark):
+    y = yellow(spark, *[{"tpep_pickup_datetime": ts(2019, 1, day)} for day in (1, 2, 3)])
+    with pytest.warns(UserWarning, match="yellow trips fill 3 daily partitions"):
+        rows = compare_partition_grains(y, green(spark, {}).limit(0), limit=3).collect()
+    assert len(rows) == 8
+    assert {r.grain: r.partitions_left for r in rows if r.service == "yellow"} == {
+        "hour": 0, "day": 0, "month": 2, "year": 2}
