@@ -36,20 +36,22 @@ def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
             .where(F.col("value").isNotNull()))
 
 
-def exact_quantiles(df: DataFrame, columns: list[str],
-                    probabilities: tuple[float, ...] = QUARTILES,
-                    buckets: int = 256) -> DataFrame:
+def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """How often each value occurs: (column_name, value, freq), saved so that ``df`` is read once."""
+    return (_long_values(df, columns).groupBy("column_name", "value")
+            .agg(F.count(F.lit(1)).alias("freq")).checkpoint())
+
+
+def exact_quantiles(freq: DataFrame, probabilities: tuple[float, ...] = QUARTILES,
+                    values_per_bucket: int = 1_000_000) -> DataFrame:
     """Exact quantiles by linear interpolation between the sorted values at position
-    ``p * (count - 1)``, one row per column with ``q<100p>`` columns.
+    ``p * (count - 1)``, one row per column of ``value_counts`` with ``q<100p>`` columns.
 
-    No task ever sorts a whole column. Values are reduced to (value, frequency) pairs with a
-    partial aggregate; the distinct values of each column are cut into ``buckets`` ranges at
-    approximate quantiles of the distinct values (a bounded-memory sketch); exact running
-    counts come from per-bucket totals (at most ``buckets`` rows per column) plus a sort
-    inside each bucket only.
+    No task ever sorts a whole column. The distinct values of each column are cut into ranges at
+    approximate quantiles (a bounded-memory sketch), more of them the more values there are; exact
+    running counts come from the totals per range plus a sort inside each range only.
     """
-    long = _long_values(df, columns)
-    freq = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("freq"))
+    buckets = 2 + freq.count() // values_per_bucket
     cuts = [i / buckets for i in range(1, buckets)]
     bounds = freq.groupBy("column_name").agg(
         F.percentile_approx("value", cuts, 10 * buckets).alias("__bounds"))
@@ -86,12 +88,15 @@ def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFra
     """count, mean, sample standard deviation, min, quartiles and max of numeric columns,
     one row per column; NULLs ignored, repeated rows each counted."""
     columns = columns or numeric_columns(df)
-    long = _long_values(df, columns)
-    stats = long.groupBy("column_name").agg(
-        F.count("value").alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"), F.min("value").alias("min"),
-        F.max("value").alias("max"))
-    quant = exact_quantiles(df, columns)
+    freq = value_counts(df, columns)
+    means = freq.groupBy("column_name").agg(
+        F.sum("freq").alias("count"), F.min("value").alias("min"), F.max("value").alias("max"),
+        (F.sum(F.col("value") * F.col("freq")) / F.sum("freq")).alias("mean"))
+    squares = F.sum(F.col("freq") * (F.col("value") - F.col("mean")) ** 2)
+    stats = freq.join(means, "column_name").groupBy(
+        "column_name", "count", "min", "max", "mean").agg(
+        F.when(F.col("count") > 1, F.sqrt(squares / (F.col("count") - 1))).alias("stddev"))
+    quant = exact_quantiles(freq)
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     joined = names.join(stats, "column_name", "left").join(quant, "column_name", "left")
     return joined.select(

@@ -236,6 +236,34 @@ def month_file_paths(folder: str, svc: TripService, first: str, last: str,
     return out
 
 
+def load_available_months(spark: SparkSession, folder: str, raw_paths: dict[str, str],
+                          first: str = "2018-07", last: str = "2022-06") -> DataFrame:
+    """Load the monthly files that ``folder`` holds for months ``first`` to ``last``, and report
+    each month of each service: its status and the rows its raw table now stores from the file.
+
+    The status is 'skipped' for files loaded earlier, 'loaded' for those loaded now and 'absent'
+    where there is no file. ``raw_paths`` maps a service name to its raw table.
+    """
+    report = None
+    for name, raw_path in raw_paths.items():
+        svc = SERVICES[name]
+        names = [posixpath.basename(path) for path in month_file_paths(folder, svc, first, last)]
+        listed = (spark.read.format("binaryFile").option("pathGlobFilter", f"{name}_tripdata_*")
+                  .load(folder).select("path").collect())
+        present = {posixpath.basename(row.path).removesuffix(".gz"): row.path for row in listed}
+        done = loaded_files(spark, raw_path)
+        stored = load_files(spark, [present[n] for n in names if n in present], raw_path, svc)
+        months = spark.createDataFrame(
+            [(name, n, "skipped" if n in done else "loaded" if n in present else "absent")
+             for n in names], "service string, filename string, status string")
+        counts = stored.groupBy("filename").agg(F.count(F.lit(1)).alias("stored_rows"))
+        part = months.join(counts, "filename", "left").select(
+            "service", file_month("filename").alias("month"), "status",
+            F.coalesce("stored_rows", F.lit(0)).cast("bigint").alias("stored_rows"))
+        report = part if report is None else report.union(part)
+    return report
+
+
 def pending_months(spark: SparkSession, loaded: dict[str, DataFrame], first: str = "2018-07",
                    last: str = "2022-06") -> DataFrame:
     """Service-months in [first, last] whose monthly file has no row in its table yet.

@@ -6,7 +6,13 @@ import os
 import pytest
 
 from fareline.ml.requests import instances, parse_requests
-from fareline.plans.loading import LOAD_LOG, load_audit, load_files, pending_months
+from fareline.plans.loading import (
+    LOAD_LOG,
+    load_audit,
+    load_available_months,
+    load_files,
+    pending_months,
+)
 from fareline.plans.warehouse import run_partition_stats, run_write_trips_partitioned
 from fareline.schemas import YELLOW
 from fareline.sources.files import convert_csv_to_parquet, register_external_table
@@ -28,6 +34,22 @@ def test_load_interrupted_midway_equals_a_clean_one(spark, scratch):
     assert rows_of(load_files(spark, [january], raw, YELLOW)) == rows_of(clean)
 
 
+def test_backfill_goes_on_past_absent_months(spark, scratch):
+    landing, raw = os.path.join(scratch, "landing"), os.path.join(scratch, "raw")
+    os.makedirs(landing)
+
+    def run():
+        rows = load_available_months(spark, landing, {"yellow": raw}, "2019-01", "2019-03")
+        return [(r.month, r.status, r.stored_rows) for r in rows.orderBy("month").collect()]
+
+    write(landing, "yellow_tripdata_2019-01.csv", [A, A, B])
+    assert run() == [("2019-01", "loaded", 3), ("2019-02", "absent", 0), ("2019-03", "absent", 0)]
+    write(landing, "yellow_tripdata_2019-03.csv.gz", [A, C])
+    expected = [("2019-01", "skipped", 3), ("2019-02", "absent", 0)]
+    assert run() == [*expected, ("2019-03", "loaded", 1)]
+    assert run() == [*expected, ("2019-03", "skipped", 1)]
+
+
 def test_stream_reads_files_older_than_those_it_has_seen(spark, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
