@@ -48,7 +48,9 @@ def _sign(words: int) -> Column:
         parts = []
         for _, hashes, offsets in shingle_sets(texts, words):
             minima = signatures(hashes, offsets, _BINS)
-            bits = np.packbits((minima & np.uint64(1)).astype(bool), axis=1).view(np.uint64)
+            # In small sets many bins hold the same minimum; mixed with its number, each votes anew.
+            votes = mix(minima ^ np.arange(_BINS, dtype=np.uint64)) & np.uint64(1)
+            bits = np.packbits(votes.astype(bool), axis=1).view(np.uint64)
             parts.append(pa.StructArray.from_arrays(
                 [pa.array(np.diff(offsets)), pa.array(_set_keys(hashes, offsets), pa.binary()),
                  _lists(band_hashes(minima, _BAND_ROWS)), _lists(bits)],
@@ -93,9 +95,12 @@ def _small(ids: DataFrame) -> DataFrame:
 
 
 def _most_differing_bits(percent: int) -> float:
-    """Bits in which one-bit sketches of similar sets differ at most, five deviations allowed."""
+    """Bits in which one-bit sketches of similar sets differ at most.
+
+    Allows seven deviations of independent bits; bins that copy each other spread a little wider.
+    """
     differ = (1 - percent / 100) / 2
-    return _BINS * differ + 5 * math.sqrt(_BINS * differ * (1 - differ))
+    return _BINS * differ + 7 * math.sqrt(_BINS * differ * (1 - differ))
 
 
 def _sketches_agree(percent: int) -> Column:

@@ -99,6 +99,13 @@ def test_near_duplicates_equal_all_pairs(spark):
         i: (g, len(sets[i]), g == i) for i, g in enumerate(group)}
 
 
+def test_short_near_duplicates_are_all_linked(spark):
+    # Five shingles against four of them: exactly 80 percent.
+    texts = [" ".join(f"t{i}w{j}" for j in range(n)) for i in range(300) for n in (9, 8)]
+    rows = near_duplicates(spark.createDataFrame(list(enumerate(texts)), TEXT)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 for i in range(600)}
+
+
 def vectors(spark):
     rng = np.random.default_rng(4)
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(rng.normal(size=(900, 24)))]
