@@ -3,7 +3,8 @@
 Each tree gives every vector a string of bits, the sides of random planes on which it lies, and
 keeps the strings sorted, so vectors that share a prefix stand together. A query descends to its
 longest matching prefix in every tree and then ascends, one bit at a time in all trees at once,
-until the prefixes have gathered enough candidates. Those are compared exactly.
+until the prefixes have gathered enough candidates. Those are compared exactly. A few hundred
+vectors are compared in full.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from fareline.llm.vectors import comparable, search_blocks
 
 _BITS = 32
+_FEW = 256                      # vectors in a block that are compared without a forest
 
 
 class HashForest:
@@ -61,7 +63,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, trees: int = 40,
     ``is_query`` is a condition on the column ``id``; candidates are all other rows. Every vector
     is indexed, in blocks of about ``block_rows`` with a forest each. A query gathers tree entries
     amounting to ``effort`` times the block, many of them the same vectors; raise it for recall,
-    lower it for speed. Returns query_id, rank, vec_id and score, ties going to the smaller id.
+    lower it for speed. Returns query_id, rank, vec_id and score, ties going to the smaller id:
+    ``k`` rows for every query, or as many as there are other vectors of its length.
     Vectors that are null, zero, or hold a null or non-finite component take no part.
     """
     rows = comparable(vectors, id_column, vector_column).where(
@@ -73,12 +76,15 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, trees: int = 40,
         queries = queries / np.abs(queries).max(axis=1, keepdims=True)
         block = block / np.abs(block).max(axis=1, keepdims=True)
         sizes = np.sqrt((block ** 2).sum(axis=1))
-        forest = HashForest(block, trees)
-        low, high = forest.ranges(queries, int(effort * len(block)) + k)
+        few = len(block) <= _FEW
+        if not few:
+            forest = HashForest(block, trees)
+            # A tree holds a vector once, so k + 1 entries a tree are k vectors besides the query.
+            low, high = forest.ranges(queries, int(effort * len(block)) + trees * (k + 1))
         rows, found, scores = [], [], []
         for row, query in enumerate(queries):
-            near = np.zeros(len(block), dtype=bool)
-            for tree in range(trees):
+            near = np.full(len(block), few)
+            for tree in range(0 if few else trees):
                 near[forest.order[low[row, tree]:high[row, tree], tree]] = True
             near = np.flatnonzero(near & (ids != query_ids[row]))
             cosines = block[near] @ query / sizes[near]

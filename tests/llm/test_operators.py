@@ -144,6 +144,25 @@ def test_forest_search_finds_nine_of_ten(spark):
     assert hits >= 0.9 * 5 * 18
 
 
+@pytest.mark.parametrize("n", [3, 30, 80])
+def test_forest_search_is_whole_on_few_vectors(spark, n):
+    unit = np.random.default_rng(n).normal(size=(n, 24))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(unit)],
+                                  "vec_id long, embedding array<double>")
+    found = {(r.query_id, r["rank"]): r.vec_id for r in nearest(table, F.lit(True)).collect()}
+    best = np.argsort(-(unit @ unit.T - 3 * np.eye(n)), axis=1)[:, :min(5, n - 1)]
+    assert found == {(i, j + 1): int(x) for i, row in enumerate(best) for j, x in enumerate(row)}
+
+
+def test_forest_search_never_returns_fewer_than_asked_for(spark):
+    rng = np.random.default_rng(6)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(700, 8)))],
+                                  "vec_id long, embedding array<double>")
+    found = nearest(table, F.col("id") % 10 == 0, k=40, effort=0.0).groupBy("query_id").count()
+    assert [r["count"] for r in found.collect()] == [40] * 70
+
+
 def test_archives_read_back(spark, scratch):
     pages = [(1, "http://a.example/x y", "same"), (2, None, "same"), (3, "u", None), (4, "u", "é\r\n"),
              (None, "u", "same"), (5, "u", "")]
