@@ -1,10 +1,10 @@
 """From raw documents to packed training sequences.
 
-Five stages: drop documents without a recognisable language, drop toxic ones, keep one document
-of each group of near-duplicates, mask personal data, and pack the rest into token sequences. Each
-stage takes (spark, docs, tables_dir) and works on all that the one before kept; its result is
-written as Parquet and read again, so a lost executor never repeats an earlier stage. All stages
-but the last return the columns of ``docs``.
+Five stages: drop documents without a letter, which are in no language, drop toxic ones, keep one
+document of each group of near-duplicates, mask personal data, and pack the rest into token
+sequences. Each stage takes (spark, docs, tables_dir) and works on all that the one before kept; its
+result is written as Parquet and read again, so a lost executor never repeats an earlier stage. All
+stages but the last return the columns of ``docs``.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from fareline.llm import sanitise
 from fareline.llm.flat import limit_batches
-from fareline.llm.language import fit_languages, predict_language
 from fareline.llm.neardup import near_duplicates
 from fareline.llm.packing import pack_documents
 from fareline.llm.queries import tokenizer_file
@@ -22,11 +21,13 @@ from fareline.llm.toxicity import fit_toxicity, toxicity
 from fareline.storage import fresh_location, table_path
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose text is null or has no letter, so that no language can be told."""
-    limit_batches(spark)
-    found = predict_language(F.col("text"), fit_languages(docs))
-    return docs.where(found["lang_pred"] != "und")
+def drop_without_letters(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents whose text is null or has no letter, so that no language can be told.
+
+    The letters alone decide, whether or not documents state a language. The classifier has no say:
+    it scores short texts in a language it knows as low as random letters.
+    """
+    return docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 STAGES = [
-    ("language", keep_known_languages),
+    ("language", drop_without_letters),
     ("toxicity", drop_toxic),
     ("near_duplicates", drop_near_duplicates),
     ("personal_data", mask_personal_data),

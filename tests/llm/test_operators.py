@@ -237,6 +237,13 @@ def test_kth_largest_equals_sorting(spark):
     assert kth_largest(rows, "v", 1000) == float("-inf")
 
 
+def test_language_stage_keeps_unlabelled_texts(spark):
+    texts = [*ODD_TEXTS, "12 + 30 = 42", "Привет"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], TEXT + ", lang string")
+    kept = dict(corpus_pipeline.STAGES)["language"](spark, docs, "").collect()
+    assert [r.doc_id for r in kept] == [3, 4, 5, 6, 7, 9]
+
+
 @pytest.mark.parametrize("name", ["odd", "sf0.001"])
 def test_pipeline_keeps_columns_until_packing(spark, data_root, name):
     folder = os.path.join(data_root, name)
