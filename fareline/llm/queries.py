@@ -17,7 +17,7 @@ from fareline.llm.exact_search import exact_top_k
 from fareline.llm.flat import limit_batches
 from fareline.llm.forest_search import nearest
 from fareline.llm.language import fit_languages, predict_language
-from fareline.llm.learning import bounded_sample, is_held_out
+from fareline.llm.learning import is_held_out
 from fareline.llm.neardup import near_duplicates
 from fareline.llm.packing import pack_documents
 from fareline.llm.resampling import resample
@@ -47,13 +47,12 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Draw documents that resemble those labelled good, as many as the labels call good.
 
-    At most about 20,000 labelled documents describe the target; all documents are counted,
-    weighed and take part in the draw.
+    All documents labelled good describe the target; all documents are counted, weighed and take
+    part in the draw.
     """
     labels = _table(spark, tables_dir, "labels").select("doc_id", "quality")
     share = labels.agg(F.avg((F.col("quality") == 1).cast("int"))).first()[0] or 0.0
-    good = bounded_sample(labels.where("quality = 1"), "quality", 20_000)
-    return resample(_table(spark, tables_dir, "documents"), good, share)
+    return resample(_table(spark, tables_dir, "documents"), labels.where("quality = 1"), share)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.flat import hashed_words, mix
+from fareline.operators.joins import bounded_broadcast
 
 _BUCKETS = 1 << 14
 
@@ -91,16 +92,16 @@ def resample(documents: DataFrame, target: DataFrame, share: float, seed: int =
              typical_length: float = 100.0) -> DataFrame:
     """Draw ``share`` of the documents so that they resemble those listed in ``target``.
 
-    ``documents`` has doc_id and text; ``target`` lists doc_ids and is broadcast, so it must be
-    bounded by the caller. Returns a row per document: doc_id, log_weight and sampled. A weight is
-    the mean over the document's words and pairs times ``typical_length``, so long documents are
-    not weighed by their length; a text without words, or null, has weight 0. Rows that are equal
-    share their noise, and ties at the limit are all kept.
+    ``documents`` has doc_id and text; ``target`` lists doc_ids, any number of them. Returns
+    a row per document: doc_id, log_weight and sampled. A weight is the mean over the document's
+    words and pairs times ``typical_length``, so long documents are not weighed by their length; a
+    text without words, or null, has weight 0. Rows that are equal share their noise, and ties at
+    the limit are all kept.
     """
     documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     target = target.select("doc_id").where("doc_id is not null").distinct().withColumn(
         "in_target", F.lit(True))
-    everywhere, wanted = _count_grams(documents.join(F.broadcast(target), "doc_id", "left").select(
+    everywhere, wanted = _count_grams(documents.join(bounded_broadcast(target), "doc_id", "left").select(
         "text", F.coalesce("in_target", F.lit(False)).alias("in_target")))
     log_ratio = (np.log((wanted + 1) / (wanted.sum() + _BUCKETS))
                  - np.log((everywhere + 1) / (everywhere.sum() + _BUCKETS)))

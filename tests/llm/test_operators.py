@@ -18,7 +18,7 @@ from fareline.llm.forest_search import nearest
 from fareline.llm.language import fit_languages, predict_language
 from fareline.llm.neardup import near_duplicates
 from fareline.llm.packing import pack_documents
-from fareline.llm.queries import tokenizer_file
+from fareline.llm.queries import resampled_documents, tokenizer_file
 from fareline.llm.resampling import kth_largest, resample
 from fareline.llm.toxicity import fit_toxicity, toxicity
 
@@ -230,6 +230,18 @@ def test_resampling_prefers_the_target(spark):
     assert len(drawn) == 200 and sum(r.doc_id % 2 for r in drawn) > 190
 
 
+def test_resampling_learns_from_all_good_labels(spark, scratch):
+    ids = spark.range(45_000).withColumnRenamed("id", "doc_id")
+    documents = ids.withColumn("text", F.concat(F.lit("w"), F.col("doc_id") % 1000))
+    good = ids.where("doc_id % 3 > 0")
+    documents.write.parquet(f"{scratch}/documents.parquet")
+    ids.withColumn("quality", (F.col("doc_id") % 3 > 0).cast("int")).write.parquet(
+        f"{scratch}/labels.parquet")
+    found, whole = (dict(rows.where("doc_id < 1000").select("doc_id", "log_weight").collect())
+                    for rows in (resampled_documents(spark, scratch), resample(documents, good, 2 / 3)))
+    assert found == whole
+
+
 def test_kth_largest_equals_sorting(spark):
     values = [random.Random(8).gauss(0, 1) for _ in range(500)] + [3.0] * 5
     rows = spark.createDataFrame([(v,) for v in values], "v double")
