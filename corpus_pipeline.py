@@ -18,6 +18,7 @@ from fareline.llm.neardup import near_duplicates
 from fareline.llm.packing import pack_documents
 from fareline.llm.queries import tokenizer_file
 from fareline.llm.toxicity import fit_toxicity, toxicity
+from fareline.operators.joins import bounded_broadcast
 from fareline.storage import fresh_location, table_path
 
 
@@ -38,10 +39,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group; rows without doc_id stay."""
+    """Keep one row of each group: that with the smallest doc_id, or any if none has one.
+
+    Rows are told apart by a key of their own, so a doc_id may be missing or repeated. The keyed rows
+    are written first, because a key worked out again could fall to another row.
+    """
     limit_batches(spark)
-    extra = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    folder = fresh_location(spark, "pipeline-keyed")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(folder)
+    keyed = spark.read.parquet(folder)
+    groups = near_duplicates(keyed.select(F.col("__row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("__row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))
+    kept = (keyed.select("__row", "doc_id").join(groups, "__row").groupBy("component_id")
+            .agg(first.alias("first")).select("first.__row"))
+    extra = groups.select("__row").join(kept, "__row", "left_anti").checkpoint()
+    return keyed.join(bounded_broadcast(extra), "__row", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -256,6 +256,17 @@ def test_language_stage_keeps_unlabelled_texts(spark):
     assert [r.doc_id for r in kept] == [3, 4, 5, 6, 7, 9]
 
 
+def test_near_duplicate_stage_keeps_one_row_of_each_group(spark):
+    rng = random.Random(9)
+    copied, unique, nameless = (words(rng, 40) for _ in range(3))
+    rows = [(1, copied), (2, copied), (2, unique), (1, copied), (None, copied), (None, nameless),
+            (None, nameless), (3, None), (4, None)]
+    docs = spark.createDataFrame(rows, TEXT)
+    kept = dict(corpus_pipeline.STAGES)["near_duplicates"](spark, docs, "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [
+        (1, copied), (2, unique), (None, nameless), (3, None), (4, None)]))
+
+
 @pytest.mark.parametrize("name", ["odd", "sf0.001"])
 def test_pipeline_keeps_columns_until_packing(spark, data_root, name):
     folder = os.path.join(data_root, name)
