@@ -27,6 +27,7 @@ _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _SPANS = "array<struct<start: int, kind: int, end: int, value: string>>"
 _WORD = r"\p{L}{3,}"
 _AROUND = 64                    # characters on either side of an address that count as near it
+_LONGEST = 256                  # characters by which a word may reach beyond them
 
 
 def _digits(value: Column) -> Column:
@@ -77,17 +78,24 @@ def base_spans(text: Column) -> Column:
                                    for kind, (pattern, valid) in enumerate(_PATTERNS))))
 
 
+def _near(text: Column) -> Column:
+    """The beginning of a text that counts as near, up to the end of the word there."""
+    return F.regexp_extract(text, rf"^(?s:.{{0,{_AROUND}}})(?:(?<=\S)\S+)?", 0)
+
+
 def revealing_terms(documents: DataFrame, threshold: float = 0.9, support: int = 3) -> DataFrame:
     """Words that disclose a protected value: (value, term), from all of ``documents`` (text).
 
     A word qualifies if it stands near the value in at least ``support`` different surroundings
     (copies of a passage count once) and tells at least ``threshold`` of the value's information.
     """
+    reach = _AROUND + _LONGEST
+    before = F.substring("text", F.greatest(F.col("span.start") - reach, F.lit(0)) + 1,
+                         F.least("span.start", F.lit(reach)))
+    after = F.substring("text", F.col("span.end") + 1, F.lit(reach))
     near = (documents.select("text", F.explode(base_spans(F.col("text"))).alias("span"))
             .select(F.lower("span.value").alias("value"), F.lower(F.concat(
-                F.substring("text", F.greatest(F.col("span.start") - _AROUND, F.lit(0)) + 1,
-                            F.least("span.start", F.lit(_AROUND))), F.lit(" "),
-                F.substring("text", F.col("span.end") + 1, F.lit(_AROUND)))).alias("around"))
+                F.reverse(_near(F.reverse(before))), F.lit(" "), _near(after))).alias("around"))
             .distinct().checkpoint())
     # Tokens with digits or an at sign belong to other protected values.
     words = F.regexp_extract_all(F.regexp_replace("around", r"\S*[@0-9]\S*", " "), F.lit(_WORD),

@@ -192,6 +192,14 @@ def test_personal_data_and_revealing_words(spark):
     assert all(r.clean == r.text for r in found[6:])
 
 
+def test_revealing_words_far_from_an_address_count_whole(spark):
+    # Made-up name and address; the name begins 68 characters before the address.
+    rows = [(i, f"Quillerando {('y' * (i + 3)).ljust(55, '.')} zed@corp.example.org") for i in range(6)]
+    rows += [(i, "ask nothing of this plain text at all") for i in range(6, 300)]
+    found = sanitise.find_personal_data(spark.createDataFrame(rows, TEXT)).where("doc_id < 6")
+    assert {tuple((s.start, s.end) for s in r.spans) for r in found.collect()} == {((0, 11), (68, 88))}
+
+
 def test_languages_are_told_apart(spark):
     samples = {"en": "the cat and the dog were with them", "de": "der Hund und die Katze nicht",
                "fr": "le chat et les chiens dans la rue", "es": "el perro y los gatos del barrio"}
