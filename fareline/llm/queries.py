@@ -16,11 +16,14 @@ from fareline.llm.bpe import decode_ids, encode_text
 from fareline.llm.exact_search import exact_top_k
 from fareline.llm.flat import limit_batches
 from fareline.llm.forest_search import nearest
+from fareline.llm.hard_negatives import hard_negatives
 from fareline.llm.language import fit_languages, predict_language
 from fareline.llm.learning import is_held_out
+from fareline.llm.manifest import prove_rows, row_digest
 from fareline.llm.neardup import near_duplicates
 from fareline.llm.packing import pack_documents
 from fareline.llm.resampling import resample
+from fareline.llm.style_tree import extract_main_text
 from fareline.llm.toxicity import fit_toxicity, toxicity
 from fareline.storage import fresh_location, table_path
 
@@ -128,3 +131,36 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = F.filter("spans", lambda span: span["kind"] != term)
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten hard negatives for each of five positives of every hundredth vector.
+
+    Every seventh vector first moves on to the next label, so that labels do not follow from the
+    vectors alone.
+    """
+    label = F.col("label")
+    rows = _table(spark, tables_dir, "embeddings").withColumn(
+        "label", F.when(F.col("vec_id") % 7 == 0, (label + 1) % 10).otherwise(label))
+    return hard_negatives(rows, F.col("id") % 100 == 0)
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check all documents against a digest tree after half of them lost their line breaks.
+
+    The half is chosen by a checksum of doc_id. Documents without a line break stay as they were and
+    are verified all the same.
+    """
+    columns = {name: name for name in ("doc_id", "source", "lang", "n_chars", "text")}
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    text = F.when(changed, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    rows = _table(spark, tables_dir, "documents").select(
+        "doc_id", "source", row_digest(**columns).alias("leaf"),
+        row_digest(**(columns | {"text": text})).alias("today"))
+    return prove_rows(rows, "source", "doc_id", "leaf", "today").drop("source", "today")
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    return extract_main_text(_table(spark, tables_dir, "pages")).withColumn(
+        "n_chars", F.length("text").cast("bigint"))
