@@ -11,9 +11,10 @@ unchanged.
 from __future__ import annotations
 
 from hashlib import sha256
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -62,17 +63,17 @@ def row_digest(**columns: Column | str) -> Column:
 def _numbered(rows: DataFrame, *order: str) -> DataFrame:
     """Rows with their ``number`` (from 0) in the given order, without a sort in one task.
 
-    Rows are dealt to tasks by ranges and sorted there; the rows of earlier tasks count on top.
+    Rows are dealt to tasks by ranges and sorted there; the rows of earlier tasks count on top. Only
+    the number of rows of each task reaches the driver.
     """
     rows = (rows.repartitionByRange(*order).sortWithinPartitions(*order)
-            .withColumn("at", F.monotonically_increasing_id())     # the task, then 33 bits for the row
-            .withColumns({"task": F.shiftright("at", 33), "at": F.col("at").bitwiseAND((1 << 33) - 1)})
-            .checkpoint())
-    earlier = F.sum("n").over(Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = rows.groupBy("task").agg(F.count("*").alias("n")).select(      # one row per task
-        "task", F.coalesce(earlier, F.lit(0)).alias("offset"))
-    return (rows.join(F.broadcast(offsets), "task")
-            .withColumn("number", F.col("offset") + F.col("at")).drop("task", "offset", "at"))
+            .withColumn("at", F.monotonically_increasing_id()).checkpoint())
+    # The upper bits of ``at`` tell the task, the lower 33 the row in it.
+    task, row = F.shiftright("at", 33), F.col("at").bitwiseAND((1 << 33) - 1)
+    counts = dict(rows.groupBy(task).count().collect())
+    offsets = [0, *accumulate(counts.get(i, 0) for i in range(max(counts, default=0)))]
+    offset = F.element_at(F.array(*map(F.lit, offsets)), (task + 1).cast("int"))
+    return rows.withColumn("number", offset.cast("bigint") + row).drop("at")
 
 
 def _link_run(step: int):
@@ -140,7 +141,7 @@ def prove_rows(rows: DataFrame, group: str, order: str, digest: str, today: str)
         F.col(group).alias("group"), F.col(order).alias("order"), F.col(digest).alias("digest"),
         F.col(today).alias("today"), F.struct(*columns).alias("row")), "group", "order", "digest")
     groups = bounded_broadcast(rows.groupBy(F.col("group").alias("name")).agg(
-        F.min("number").alias("tree"), F.count("*").alias("size")))
+        F.min("number").alias("tree"), F.count("*").alias("size")).checkpoint())
     leaves = rows.join(groups, F.col("group").eqNullSafe(F.col("name"))).select(
         "tree", "size", (F.col("number") - F.col("tree")).alias("place"), "number",
         F.shiftleft("number", 6).alias("node"), "digest", "today", "row")
