@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 JOB_MODULES = [
     "fareline.plans.analytics", "fareline.plans.staging", "fareline.plans.checks",
     "fareline.plans.loading", "fareline.plans.warehouse", "fareline.plans.reports",
+    "fareline.plans.corrections", "fareline.plans.fact_trace",
     "fareline.ml.jobs",
 ]
 

@@ -13,11 +13,11 @@ LABEL = "tip_amount"
 EVAL_PERCENT = 20
 
 
-def tip_features(trips: DataFrame) -> DataFrame:
+def tip_features(trips: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Seven features and the tip label for trips whose fare is not NULL and not 0.
 
     Zone ids and payment type become the decimal text of the integer so the model treats
-    them as categories. No other filter applies.
+    them as categories. No other filter applies. Columns named in ``keep`` stay as they are.
     """
     fare = F.col("fare_amount")
     kept = trips.where(fare.isNotNull() & (fare != 0))
@@ -31,7 +31,7 @@ def tip_features(trips: DataFrame) -> DataFrame:
         as_text("PULocationID"), as_text("DOLocationID"), as_text("payment_type"),
         F.col("fare_amount").cast("double").alias("fare_amount"),
         F.col("tolls_amount").cast("double").alias("tolls_amount"),
-        F.col("tip_amount").cast("double").alias("tip_amount"))
+        F.col("tip_amount").cast("double").alias("tip_amount"), *(keep or []))
 
 
 def labelled(features: DataFrame) -> DataFrame:

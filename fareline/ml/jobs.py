@@ -19,7 +19,8 @@ from fareline.ml.features import (
     tip_features,
     with_eval_flag,
 )
-from fareline.ml.requests import parse_requests, quarantined, score_requests
+from fareline.ml.monitoring import backtest, feature_drift
+from fareline.ml.requests import instances, parse_requests, quarantined, score_requests
 from fareline.ml.tip_model import (
     evaluate,
     explain_predictions,
@@ -170,3 +171,14 @@ def run_score_tip_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_quarantine_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantined(parse_requests(read_table(spark, tables_dir, "tip_score_requests")))
+
+
+def run_tip_request_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drift of all scoring requests against all labelled feature rows."""
+    requests = parse_requests(read_table(spark, tables_dir, "tip_score_requests"))
+    return feature_drift(labelled(feature_rows(spark, tables_dir)), instances(requests))
+
+
+def run_backtest_tip_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The error on each pickup month from 2021 on of a model trained on the trips before."""
+    return backtest(read_table(spark, tables_dir, "yellow_tripdata"), "2021-01-01 00:00:00")
