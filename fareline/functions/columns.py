@@ -71,16 +71,20 @@ def plain_number_text(c: str | Column) -> Column:
 
     12.0 gives '12', 12.5 gives '12.5', 0.0 and -0.0 give '0', 1e-7 gives '0.0000001'.
     Spark prints a double as its shortest round-trip decimal, with an exponent only outside
-    [0.001, 10^7); those few values go through ``decimal(38,18)``, whose conversion keeps
-    the same digits, and a magnitude beyond that range keeps Spark's own text.
+    [0.001, 10^7); for those few values the point is moved within the same digits.
     """
     x = col_of(c)
     text = x.cast("string")
-    via_decimal = x.try_cast(DecimalType(38, 18)).cast("string")
-    via_decimal = F.rtrim(F.rtrim(via_decimal, F.lit("0")), F.lit("."))
+    digits = F.rtrim(F.regexp_replace(F.substring_index(text, "E", 1), "[-.]", ""), F.lit("0"))
+    whole = F.substring_index(text, "E", -1).try_cast("int") + 1        # digits before the point
+    moved = (F.when(whole <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole), digits))
+             .when(F.length(digits) <= whole, F.rpad(digits, whole, F.lit("0")))
+             .otherwise(F.concat(F.substring(digits, F.lit(1), whole), F.lit("."),
+                                 F.substring(digits, whole + 1, F.length(digits)))))
+    moved = F.concat(F.when(x < 0, F.lit("-")).otherwise(F.lit("")), moved)
     return (F.when(x.isNull(), F.lit(None).cast("string"))
             .when(x == 0, F.lit("0"))
-            .when(text.contains("E"), F.coalesce(via_decimal, text))
+            .when(text.contains("E"), moved)
             .when(text.endswith(".0"), text.substr(F.lit(1), F.length(text) - 2))
             .otherwise(text))
 

@@ -35,7 +35,7 @@ from fareline.ml.tip_model import (
     tune,
 )
 from fareline.sources.tables import read_table, replace_table
-from fareline.storage import application_key, input_version, lasting_folder, next_copy
+from fareline.storage import application_key, input_version, lasting_folder, next_copy, table_path
 
 _MODELS: dict[tuple[str, str, str], tuple[PipelineModel, str]] = {}
 
@@ -69,7 +69,7 @@ def trained_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel,
     """The tip model for a folder of tables, trained again when its input files change and saved
     under the lasting name ``tip_model``; returns the model and where it is saved."""
     key = (application_key(spark), tables_dir,
-           input_version(read_table(spark, tables_dir, "yellow_tripdata")))
+           input_version(spark, table_path(tables_dir, "yellow_tripdata")))
     if key not in _MODELS:
         model = fit_tip_model(train_rows(spark, tables_dir))
         path = _save_named(spark, model, "tip_model", tables_dir)

@@ -15,6 +15,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from fareline.ml.features import FEATURES
 from fareline.ml.tip_model import PREDICTION, predict
 
+# Everything up to the next number that is not inside a string, and that number.
+_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
 INSTANCE_SCHEMA = StructType([StructField(c, StringType(), True) for c in FEATURES])
 
 
@@ -27,7 +30,9 @@ def parse_requests(requests: DataFrame, body_col: str = "body") -> DataFrame:
     listed = F.concat(F.lit("["), body, F.lit("]"))
     valid = F.try_parse_json(listed).isNotNull() & (
         F.size(F.from_json(listed, "array<string>")) == 1)
-    elements = F.from_json(body, "instances array<string>")["instances"]
+    # Numbers become strings first, because the parser would write them anew (132.50 as 132.5).
+    exact = F.regexp_replace(body, _NUMBER, '$1"$2"')
+    elements = F.from_json(exact, "instances array<string>")["instances"]
     out = requests.withColumn("instances", F.transform(
         elements, lambda element: F.from_json(element, INSTANCE_SCHEMA)))
     reason = (F.when(~valid, "invalid_json")

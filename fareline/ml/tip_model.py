@@ -267,20 +267,27 @@ def tune(train: DataFrame, holdout: DataFrame, trials: int = 5, parallel: int =
          seed: int = 7, l1_range: tuple[float, float] = (0.0, 20.0),
          l2_choices: tuple[float, ...] = L2_CHOICES) -> list[Trial]:
     """Fit ``trials`` models with seeded random penalties, at most ``parallel`` at once
-    (each trial is a Spark job submitted from its own thread), scored by R² on ``holdout``."""
+    (each trial is a Spark job submitted from its own thread), scored by R² on ``holdout``.
+
+    All trials share one copy of the rows in executor memory, released after the last of them.
+    """
     rng = random.Random(seed)
     draws = [(i + 1, rng.uniform(*l1_range), rng.choice(l2_choices)) for i in range(trials)]
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     n = train.count()
 
     def run(draw):
         trial_id, l1, l2 = draw
         reg, mix = penalty_params(l1, l2, n)
-        model = fit_tip_model(train, reg, mix)
+        model = _fit(train, reg, mix)
         r2 = evaluate(model, holdout).collect()[0]["r2_score"]
         return Trial(trial_id, l1, l2, float(r2), model)
 
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        return list(pool.map(run, draws))
+    try:
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            return list(pool.map(run, draws))
+    finally:
+        train.unpersist()
 
 
 def trials_frame(spark: SparkSession, results: list[Trial]) -> DataFrame:

@@ -106,17 +106,25 @@ def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFra
 
 def approx_quantiles(df: DataFrame, columns: list[str],
                      probabilities: tuple[float, ...] = (0.25, 0.5, 0.75, 0.99),
-                     accuracy: int = 10_000) -> DataFrame:
-    """Approximate quantiles (values present in the data, rank error at most 1/accuracy of
-    the count) and the exact non-NULL count, one row per column. Memory per column is
-    bounded by ``accuracy``, not by the data."""
-    long = _long_values(df, columns)
-    agg = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.percentile_approx("value", list(probabilities), accuracy).alias("__q"))
-    return agg.select("column_name", "count",
-                      *[F.col("__q")[i].alias(f"p{round(p * 100)}")
-                        for i, p in enumerate(probabilities)])
+                     sketch_size: int = 1000, groups: int = 64) -> DataFrame:
+    """Approximate quantiles (values present in the data) and the exact non-NULL count, one row
+    per column; a column without values has count 0 and NULL quantiles.
+
+    Each task keeps a sketch of ``sketch_size`` that bounds its memory; the default errs by about 0.3
+    percent of the count in rank. The tasks' sketches are merged in two steps, ``groups`` at a time
+    first, so that no task merges all sketches of a column.
+    """
+    parts = (_long_values(df, columns)
+             .groupBy("column_name", F.pmod(F.spark_partition_id(), F.lit(groups)).alias("__group"))
+             .agg(F.count(F.lit(1)).alias("count"),
+                  F.kll_sketch_agg_double("value", sketch_size).alias("__sketch")))
+    merged = parts.groupBy("column_name").agg(
+        F.sum("count").alias("count"), F.kll_merge_agg_double("__sketch", sketch_size).alias("__sketch"))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(merged, "column_name", "left").select(
+        "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+        *[F.kll_sketch_get_quantile_double("__sketch", F.lit(p)).alias(f"p{round(p * 100)}")
+          for p in probabilities])
 
 
 def daily_max(df: DataFrame, ts_col: str, columns: list[str], day_col: str = "pickup_day",

@@ -192,11 +192,10 @@ def approx_distinct_pickup_zones_per_day(yellow: DataFrame, rsd: float = 0.01) -
                  F.approx_count_distinct("PULocationID", rsd).alias("approx_zones")))
 
 
-def approx_trip_quantiles(yellow: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Quartiles and 99th percentile of distance, fare and tip with rank error at most
-    1/accuracy of the count; the count is exact."""
-    return approx_quantiles(yellow, ["trip_distance", "fare_amount", "tip_amount"],
-                            accuracy=accuracy)
+def approx_trip_quantiles(yellow: DataFrame) -> DataFrame:
+    """Quartiles and 99th percentile of distance, fare and tip with rank error well within one
+    percent of the count; the count is exact."""
+    return approx_quantiles(yellow, ["trip_distance", "fare_amount", "tip_amount"])
 
 
 def vendors_in_range(trips: DataFrame, first: str = "2019-06-01", last: str = "2019-06-30",

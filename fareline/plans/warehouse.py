@@ -21,7 +21,7 @@ from fareline.sources.layouts import (
 )
 from fareline.sources.tables import read_table
 from fareline.storage import (
-    application_key, fresh_location, input_version, lasting_folder, next_copy)
+    application_key, fresh_location, input_version, lasting_folder, next_copy, table_path)
 
 PARTITIONED_TABLE = "yellow_tripdata_partitioned"
 CLUSTERED_TABLE = "yellow_tripdata_clustered"
@@ -59,7 +59,8 @@ def _location(spark, name, tables_dir):
 
 
 def _input_key(spark, tables_dir):
-    return application_key(spark), tables_dir, input_version(_yellow(spark, tables_dir))
+    version = input_version(spark, table_path(tables_dir, "yellow_tripdata"))
+    return application_key(spark), tables_dir, version
 
 
 def run_write_trips_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ Parquet conversion, multi-file Parquet reads and external tables over path patte
 from __future__ import annotations
 
 import posixpath
+import re
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
@@ -13,6 +14,7 @@ from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType, T
 
 from fareline.functions.columns import strict_cast
 from fareline.schemas import BY_NAME_TYPES
+from fareline.storage import matching_files
 
 
 def source_file_name(strip_gz: bool = True) -> Column:
@@ -39,18 +41,28 @@ def _typed(name: str, to: DataType, strict: bool = True) -> Column:
     return strict_cast(c, to, name)
 
 
-def csv_headers(spark: SparkSession, paths: list[str], parallel: int = 8) -> dict[str, tuple]:
-    """The header fields of each CSV file, read as its first record.
+def header_lines(spark: SparkSession, paths: list[str], parallel: int = 32) -> dict[str, str]:
+    """The first line of each file that ``paths`` name, match or hold; empty files are left out.
 
-    Each probe is a one-row read that stops after the first line of the file's first split;
-    probes run concurrently. Files without any line are left out.
+    Only the start of each file is read, through the session's file systems and without a Spark job,
+    ``parallel`` files at a time. Compressed files are told by their suffix.
     """
-    def first_record(path: str) -> tuple[str, tuple]:
-        rows = spark.read.option("header", False).csv(path).limit(1).collect()
-        return path, (tuple(rows[0]) if rows else ())
-
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+
+    def first_line(path: str) -> str | None:
+        where = jvm.org.apache.hadoop.fs.Path(path)
+        stream, codec = where.getFileSystem(conf).open(where), codecs.getCodec(where)
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(
+            codec.createInputStream(stream) if codec else stream, "UTF-8"))
+        try:
+            return reader.readLine()
+        finally:
+            reader.close()
+
+    files = [path for pattern in paths for path in matching_files(spark, pattern)]
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        return {p: h for p, h in pool.map(first_record, paths) if h}
+        return {path: line for path, line in zip(files, pool.map(first_line, files)) if line}
 
 
 def read_csv_by_name(spark: SparkSession, paths: list[str] | str,
@@ -66,11 +78,11 @@ def read_csv_by_name(spark: SparkSession, paths: list[str] | str,
     With ``file_name_col``, each row also carries the base name of its file.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    groups: dict[tuple, list[str]] = defaultdict(list)
-    for path, header in csv_headers(spark, paths).items():
+    groups: dict[str, list[str]] = defaultdict(list)
+    for path, header in header_lines(spark, paths).items():
         groups[header].append(path)
     if len(groups) <= 1:
-        groups = {(): paths}
+        groups = {"": paths}
     parts = []
     for group_paths in groups.values():
         raw = (spark.read.option("header", True).option("inferSchema", False)
@@ -142,11 +154,14 @@ def read_parquet_files(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def _path_pattern(glob: str) -> str:
-    """A regular expression for the file paths that a glob of *, ? and {a,b} matches, or the
+    """A regular expression for the file paths that a glob of *, ?, [a-c] and {a,b} matches, or the
     files of a folder it matches."""
     marks = {"*": "[^/]*", "?": "[^/]", "{": "(?:", "}": ")", ",": "|"}
-    path = "".join(marks.get(c, c if c.isalnum() or c in "/_-=" else f"[{c}]") for c in glob)
-    return f"(?:^|:|//){path.removeprefix('file:')}(?:/[^/]*)?$"
+    # Sets such as [1-3] and [^a] mean the same in both.
+    parts = re.findall(r"\[[^]]+\]|.", glob.removeprefix("file:"), re.DOTALL)
+    path = "".join(marks.get(c, c if len(c) > 1 or c.isalnum() or c in "/_-=" else f"[{c}]")
+                   for c in parts)
+    return f"(?:^|:|//){path}(?:/[^/]*)?$"
 
 
 def register_external_table(spark: SparkSession, name: str, patterns: list[str],

@@ -108,9 +108,13 @@ def write_periods(df: DataFrame, path: str, period: F.Column | str,
                   period_col: str = "month") -> DataFrame:
     """Store each period of ``df`` in its own partition, replacing only the periods present
     in ``df`` (dynamic partition overwrite); other stored periods are left untouched.
-    Returns the whole stored table."""
+
+    Rows are rebalanced by period first, so each period becomes a few large files rather than one
+    file per task. Returns the whole stored table.
+    """
     tagged = df.withColumn(period_col, F.col(period) if isinstance(period, str) else period)
-    (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (tagged.hint("rebalance", period_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy(period_col).parquet(path))
     schema = StructType(list(df.schema.fields) + [StructField(period_col, StringType(), True)])
     return df.sparkSession.read.schema(schema).parquet(path)

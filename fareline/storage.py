@@ -9,8 +9,7 @@ from __future__ import annotations
 import uuid
 import zlib
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -63,12 +62,33 @@ def next_copy(spark: SparkSession, folder: str) -> str:
     return f"{folder}/copy-{0 if latest is None or latest.endswith('1') else 1}"
 
 
-def input_version(rows: DataFrame) -> str:
-    """A fingerprint of the files behind a scan: it changes with their names, sizes or times."""
-    count, files = rows.select(F.xxhash64(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias(
-        "file")).distinct().agg(F.count("*"), F.bit_xor("file")).first()
-    return f"{count}-{files}"
+def _statuses(spark: SparkSession, pattern: str) -> list:
+    """The data files that a path names, matches or holds, as Hadoop file statuses."""
+    path, files = _files(spark, pattern)
+    found, todo = [], list(files.globStatus(path) or [])
+    while todo:
+        status = todo.pop()
+        if status.isDirectory():
+            todo += [x for x in files.listStatus(status.getPath())
+                     if not x.getPath().getName().startswith(("_", "."))]
+        else:
+            found.append(status)
+    return found
+
+
+def matching_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the data files that a path names, matches or holds."""
+    return sorted(status.getPath().toString() for status in _statuses(spark, pattern))
+
+
+def input_version(spark: SparkSession, path: str) -> str:
+    """A fingerprint of a table's files: it changes with their names, sizes or times.
+
+    Lists the files and reads none of them.
+    """
+    files = sorted((status.getPath().toString(), status.getLen(), status.getModificationTime())
+                   for status in _statuses(spark, path))
+    return f"{len(files)}-{zlib.crc32(repr(files).encode()):08x}"
 
 
 def application_key(spark: SparkSession) -> str:

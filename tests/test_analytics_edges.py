@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from fareline.operators.aggregates import approx_quantiles
 from fareline.plans import analytics
 from fareline.sources.tables import read_table
 from tests.rows import green, ts, yellow
@@ -79,6 +80,13 @@ def test_approx_quantiles_have_bounded_rank_error(spark, sf01):
             assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
 
 
+def test_approx_quantiles_report_columns_without_values(spark):
+    table = spark.createDataFrame([(1.0, None), (3.0, None)], "a double, b double")
+    rows = {r["column_name"]: r for r in approx_quantiles(table, ["a", "b"]).collect()}
+    assert rows["a"]["count"] == 2 and rows["a"]["p99"] == 3.0
+    assert rows["b"]["count"] == 0 and rows["b"]["p50"] is None
+
+
 def test_approx_distinct_zones_within_bounds(spark, sf01):
     y = read_table(spark, sf01, "yellow_tripdata")
     approx = analytics.approx_distinct_pickup_zones_per_day(y)

@@ -72,7 +72,8 @@ def test_surrogate_key_is_32_hex_and_distinct_per_pair(spark):
 @given(st.lists(st.decimals(min_value=-10**12, max_value=10**12, places=6,
                             allow_nan=False, allow_infinity=False), min_size=200, max_size=200))
 def test_plain_number_text_is_the_shortest_plain_decimal(spark, values):
-    floats = [float(v) for v in values] + [1e-7, 123456789.125, 0.001, 9999999.5, 1e7]
+    floats = [float(v) for v in values] + [1e-7, 123456789.125, 0.001, 9999999.5, 1e7, 1e21,
+                                         -1.23456789e-12, 1.5e-300, 1.7976931348623157e308]
     df = spark.createDataFrame([(x,) for x in floats], "x double")
     got = [r[0] for r in df.select(plain_number_text("x")).collect()]
     want = ["0" if x == 0 else format(Decimal(repr(x)).normalize(), "f") for x in floats]

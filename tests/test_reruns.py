@@ -1,6 +1,7 @@
 """Work that spans several runs: interrupted loads, old files, changed inputs, stored results.
 All rows and request bodies are made up."""
 
+import gzip
 import os
 
 import pytest
@@ -15,8 +16,9 @@ from fareline.plans.loading import (
 )
 from fareline.plans.warehouse import run_partition_stats, run_write_trips_partitioned
 from fareline.schemas import YELLOW
-from fareline.sources.files import convert_csv_to_parquet, register_external_table
-from fareline.storage import child_names, lasting_folder, latest_copy
+from fareline.sources.files import (
+    convert_csv_to_parquet, header_lines, read_csv_by_name, register_external_table)
+from fareline.storage import child_names, input_version, lasting_folder, latest_copy
 from fareline.streaming.trip_files import start_trip_file_stream
 from tests.rows import yellow
 from tests.test_loading import A, B, C, rows_of, write
@@ -106,6 +108,44 @@ def test_external_table_reads_overlaps_across_folders_once(spark, scratch):
     assert view.count() == 2
 
 
+def test_external_table_understands_sets_in_patterns(spark, scratch):
+    for folder in ("a", "b"):
+        for month in range(1, 5):
+            yellow(spark, {}).write.parquet(f"{scratch}/{folder}/2019-0{month}.parquet")
+    view = register_external_table(spark, "sets", [
+        f"{scratch}/a/2019-0[1-3].parquet", f"{scratch}/*/2019-0[2-4].parquet"])
+    assert view.count() == 7
+
+
+def jobs_started(spark, action):
+    """Number of Spark jobs that ``action`` starts."""
+    spark.sparkContext.setJobGroup("counted", "jobs of one test")
+    try:
+        action()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup("counted"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_headers_and_changed_files_are_found_without_spark_jobs(spark, scratch):
+    lines = {"a.csv": "x,y", "b.csv.gz": "y,x", "empty.csv": None}
+    for name, line in lines.items():
+        with (gzip.open if name.endswith("gz") else open)(os.path.join(scratch, name), "wt") as f:
+            f.write(f"{line}\n1,2\n" if line else "")
+    found = {}
+    assert jobs_started(spark, lambda: found.update(header_lines(spark, [scratch]))) == 0
+    assert {os.path.basename(path): line for path, line in found.items()} == {
+        "a.csv": "x,y", "b.csv.gz": "y,x"}
+    rows = read_csv_by_name(spark, [scratch], types={}).select("x", "y").collect()
+    assert sorted(map(tuple, rows)) == [("1", "2"), ("2", "1")]
+
+    versions = []
+    assert jobs_started(spark, lambda: versions.append(input_version(spark, scratch))) == 0
+    with open(os.path.join(scratch, "a.csv"), "a") as f:
+        f.write("3,4\n")
+    assert input_version(spark, scratch) != versions[0]
+
+
 def test_pending_months_look_at_each_service_alone(spark):
     table = yellow(spark, {"filename": "yellow_tripdata_2019-01.csv"})
     pending = pending_months(spark, {"yellow": table.limit(0), "green": table}, "2019-01", "2019-01")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareline.ml.features import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES, with_eval_flag
-from fareline.ml.requests import parse_requests, quarantined, score_requests
+from fareline.ml.requests import instances, parse_requests, quarantined, score_requests
 from fareline.ml.tip_model import (
     evaluate,
     explain_predictions,
@@ -149,3 +149,23 @@ def test_request_parsing_and_quarantine(spark, model):
     assert scored[1]["PULocationID"] is None
     assert all(math.isfinite(r["predicted_tip_amount"]) for r in scored)
     assert scored[0].asDict().keys() >= set(FEATURES)
+
+
+def test_request_ids_keep_their_exact_text(spark):
+    body = ('{"instances": [{"PULocationID": 132.50, "DOLocationID": 1e2, "payment_type": "a: 1.0, 2",'
+            ' "fare_amount": -1.50e1, "tolls_amount": 3}, 1.50, [2.0]]}')
+    requests = spark.createDataFrame([(1, body), (2, body.replace("3}", "3} " * 2))],
+                                     "request_id bigint, body string").withColumn(
+        "received_at", F.current_timestamp().cast("timestamp_ntz"))
+    parsed = parse_requests(requests)
+    rows = instances(parsed).orderBy("instance_index").collect()
+    assert [row["PULocationID"] for row in rows] == ["132.50", None, None]
+    assert (rows[0]["DOLocationID"], rows[0]["payment_type"]) == ("1e2", "a: 1.0, 2")
+    assert (rows[0]["fare_amount"], rows[0]["tolls_amount"]) == (-15.0, 3.0)
+    assert quarantined(parsed).first()["reason"] == "invalid_json"
+
+
+def test_long_request_bodies_are_read(spark):
+    body = json.dumps({"instances": [{"PULocationID": "x" * 5000, "fare_amount": 1.5}] * 300})
+    parsed = parse_requests(spark.createDataFrame([(1, body)], "request_id bigint, body string"))
+    assert instances(parsed).where("fare_amount = 1.5").count() == 300
