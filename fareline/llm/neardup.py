@@ -256,7 +256,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80, words: int = 5) ->
         stars.select("b")).union(wide.select("b")), words)
     links = _star_links(stars, sets, percent)
     labels = connected_components(links)
-    labels = connected_components(links.union(
+    labels = connected_components(labels.toDF("a", "b").union(
         _links_past_centres(wide, labels, nodes, sets, percent)))
 
     classes = nodes.select("node", "set_key", "doc_id").join(labels, "node", "left").select(
