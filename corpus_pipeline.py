@@ -49,7 +49,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(folder)
     keyed = spark.read.parquet(folder)
     groups = near_duplicates(keyed.select(F.col("__row").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("__row"), "component_id")
+        F.col("doc_id").alias("__row"), "component_id").checkpoint()
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))
     kept = (keyed.select("__row", "doc_id").join(groups, "__row").groupBy("component_id")
             .agg(first.alias("first")).select("first.__row"))
