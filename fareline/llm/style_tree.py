@@ -16,10 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.webpage import Block, read_page
+from fareline.llm.webpage import read_page
+from fareline.storage import fresh_location
 
 _STYLE, _TEXT = 0, 1
-_SEEN = "array<struct<branch: bigint, kind: int, value: bigint, children: int>>"
+_PARSED = ("struct<seen: array<struct<branch: bigint, kind: int, value: bigint, children: int>>, "
+           "blocks: array<struct<branch: bigint, text: string>>, largest: bigint>")
 _BROADCAST_BRANCHES = 1_000_000          # 8 bytes each; beyond that Spark chooses the join
 
 
@@ -28,8 +30,9 @@ def _key(*parts: str) -> int:
     return int.from_bytes(digest, "little", signed=True)
 
 
-def _outline(pages: pa.Array) -> pa.Array:
-    """What each page adds to the tree of its site: child tags and texts of its branches."""
+def _parse(pages: pa.Array) -> pa.Array:
+    """What each page adds to the tree of its site, namely child tags and texts of its branches; its
+    blocks, without those beside the main text by name; and the branch with most of their text."""
     rows = []
     for html in pages:
         blocks, styles = read_page(html.as_py())
@@ -37,9 +40,19 @@ def _outline(pages: pa.Array) -> pa.Array:
         seen = {(key, _STYLE, _key(*styles.get(branch, ())), len(styles.get(branch, ())))
                 for branch, key in branches.items()}
         seen |= {(branches[block.branch], _TEXT, _key(block.text), 0) for block in blocks}
-        rows.append([dict(zip(("branch", "kind", "value", "children"), x)) for x in sorted(seen)])
-    return pa.array(rows, pa.list_(pa.struct([("branch", pa.int64()), ("kind", pa.int32()),
-                                              ("value", pa.int64()), ("children", pa.int32())])))
+        kept = [(branches[block.branch], block.text) for block in blocks if not block.beside]
+        sizes: dict[int, int] = {}
+        for branch, text in kept:
+            sizes[branch] = sizes.get(branch, 0) + len(text)
+        rows.append({
+            "seen": [dict(zip(("branch", "kind", "value", "children"), x)) for x in sorted(seen)],
+            "blocks": [{"branch": branch, "text": text} for branch, text in kept],
+            "largest": max(sizes, key=sizes.__getitem__) if sizes else None})
+    seen = pa.struct([("branch", pa.int64()), ("kind", pa.int32()), ("value", pa.int64()),
+                      ("children", pa.int32())])
+    block = pa.struct([("branch", pa.int64()), ("text", pa.string())])
+    return pa.array(rows, pa.struct([("seen", pa.list_(seen)), ("blocks", pa.list_(block)),
+                                     ("largest", pa.int64())]))
 
 
 def _importance(counts: DataFrame, tree: list[str], min_pages: int) -> DataFrame:
@@ -65,12 +78,13 @@ def _importance(counts: DataFrame, tree: list[str], min_pages: int) -> DataFrame
 def repeated_branches(pages: DataFrame, least: float = 0.45, min_pages: int = 5) -> DataFrame:
     """The branches of each site that carry no content: columns site and branch.
 
-    ``pages`` has site and html. Pages of a site that show the same count once, so copies of an
-    article do not make it look like a menu. A branch is judged by the lower of its importance on
-    its site and on all sites, each only if at least ``min_pages`` (2 or more) pages have it.
+    ``pages`` has site and what each page has ``seen``. Pages of a site that show the same count once,
+    so copies of an article do not make it look like a menu. A branch is judged by the lower of its
+    importance on its site and on all sites, each only if at least ``min_pages`` (2 or more) pages have
+    it.
     """
-    shown = pages.select("site", F.arrow_udf(_outline, _SEEN)("html").alias("seen")).distinct()
-    counts = (shown.select("site", F.inline("seen")).groupBy("site", "branch", "kind", "value")
+    counts = (pages.select("site", "seen").distinct().select("site", F.inline("seen"))
+              .groupBy("site", "branch", "kind", "value")
               .agg(F.count("*").alias("n"), F.sum("children").alias("children")).checkpoint())
     everywhere = counts.groupBy("branch", "kind", "value").agg(
         F.sum("n").alias("n"), F.sum("children").alias("children"))
@@ -81,24 +95,6 @@ def repeated_branches(pages: DataFrame, least: float = 0.45, min_pages: int = 5)
                          .join(common, "branch", "left_semi").select("site", "branch")).distinct()
 
 
-def _keep(blocks: list[Block], repeated: set[int]) -> list[Block]:
-    """Blocks of important branches; the one with the most text stays if all of them repeat."""
-    blocks = [block for block in blocks if not block.beside]
-    sizes: dict[tuple[str, ...], int] = {}
-    for block in blocks:
-        sizes[block.branch] = sizes.get(block.branch, 0) + len(block.text)
-    kept = {branch for branch in sizes if _key(*branch) not in repeated}
-    if not kept and sizes:
-        kept = {max(sizes, key=sizes.__getitem__)}
-    return [block for block in blocks if block.branch in kept]
-
-
-def _main_text(pages: pa.Array, repeated: pa.Array) -> pa.Array:
-    return pa.array(["\n".join(block.text for block in _keep(
-        read_page(html.as_py())[0], set(branches.as_py() or ())))
-        for html, branches in zip(pages, repeated)], pa.string())
-
-
 def extract_main_text(pages: DataFrame, least: float = 0.45, min_pages: int = 5) -> DataFrame:
     """Every row of ``pages`` (page_id, url, html) as page_id, url and its main ``text``.
 
@@ -108,10 +104,20 @@ def extract_main_text(pages: DataFrame, least: float = 0.45, min_pages: int = 5)
     no host count as one site.
     """
     site = F.coalesce(F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit(""))
-    pages = pages.select("page_id", "url", "html", site.alias("site"))
+    # Pages are parsed once; their blocks are written, as the trees need all pages first.
+    folder = fresh_location(pages.sparkSession, "page-blocks")
+    pages.select("page_id", "url", site.alias("site"),
+                 F.arrow_udf(_parse, _PARSED)("html").alias("parsed")).select(
+        "page_id", "url", "site", "parsed.*").write.option("compression", "zstd").parquet(folder)
+    pages = pages.sparkSession.read.parquet(folder)
     found = repeated_branches(pages, least, min_pages).checkpoint()
     repeated = found.groupBy("site").agg(F.collect_list("branch").alias("repeated"))
     if found.count() <= _BROADCAST_BRANCHES:
         repeated = F.broadcast(repeated)
-    return pages.join(repeated, "site", "left").select(
-        "page_id", "url", F.arrow_udf(_main_text, "string")("html", "repeated").alias("text"))
+    # The branch with the most text stays if all branches of a page repeat.
+    kept = F.filter("blocks", lambda block: F.col("repeated").isNull()
+                    | ~F.array_contains("repeated", block["branch"]))
+    largest = F.filter("blocks", lambda block: block["branch"] == F.col("largest"))
+    return pages.drop("seen").join(repeated, "site", "left").withColumn("kept", kept).select(
+        "page_id", "url", F.array_join(F.when(F.size("kept") > 0, F.col("kept.text"))
+                                       .otherwise(largest["text"]), "\n").alias("text"))
