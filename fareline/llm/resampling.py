@@ -110,5 +110,6 @@ def resample(documents: DataFrame, target: DataFrame, share: float, seed: int =
         "doc_id", _log_weight(F.col("text"), log_ratio, typical_length).alias("log_weight"),
         (-F.log(-F.log(uniform))).alias("noise")).withColumn(
         "key", F.col("log_weight") + F.col("noise")).checkpoint()
-    limit = kth_largest(weighed, "key", max(1, round(share * weighed.count())))
+    drawn = round(share * weighed.count())
+    limit = kth_largest(weighed, "key", drawn) if drawn else float("inf")
     return weighed.select("doc_id", "log_weight", (F.col("key") >= limit).alias("sampled"))

@@ -275,6 +275,24 @@ def test_near_duplicate_stage_keeps_one_row_of_each_group(spark):
         (1, copied), (2, unique), (None, nameless), (3, None), (4, None)]))
 
 
+def test_stages_leave_columns_of_any_name_alone(spark):
+    names = ["__row", "__text", "spans", "row", "key", "value"]
+    text = "write to ann@example.com or call +1 555 010 9999 today please"
+    docs = spark.createDataFrame([(1, text, *names), (2, text, *names), (3, None, *names)],
+                                 TEXT + "".join(f", {name} string" for name in names))
+    stages = dict(corpus_pipeline.STAGES)
+    kept = stages["near_duplicates"](spark, docs, "")
+    rows = stages["personal_data"](spark, kept, "").collect()
+    assert {row.doc_id: list(row)[2:] for row in rows} == {1: names, 3: names}
+    assert "ann@" not in next(row.text for row in rows if row.doc_id == 1)
+
+
+def test_resampling_a_share_of_nothing_draws_nothing(spark):
+    documents = spark.createDataFrame([(i, f"word {i}") for i in range(9)], TEXT)
+    assert resample(documents, documents, 0.0).where("sampled").count() == 0
+    assert resample(documents, documents, 1.0).where("sampled").count() == 9
+
+
 @pytest.mark.parametrize("name", ["odd", "sf0.001"])
 def test_pipeline_keeps_columns_until_packing(spark, data_root, name):
     folder = os.path.join(data_root, name)
