@@ -46,24 +46,27 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """
     limit_batches(spark)
     folder = fresh_location(spark, "pipeline-keyed")
-    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(folder)
+    docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("row")) \
+        .write.parquet(folder)
     keyed = spark.read.parquet(folder)
-    groups = near_duplicates(keyed.select(F.col("__row").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("__row"), "component_id").checkpoint()
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))
-    kept = (keyed.select("__row", "doc_id").join(groups, "__row").groupBy("component_id")
-            .agg(first.alias("first")).select("first.__row"))
-    extra = groups.select("__row").join(kept, "__row", "left_anti").checkpoint()
-    return keyed.join(bounded_broadcast(extra), "__row", "left_anti").select(docs.columns)
+    groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text")).select(
+        F.col("doc_id").alias("key"), "component_id").checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
+    kept = (keyed.select("key", "row.doc_id").join(groups, "key").groupBy("component_id")
+            .agg(first.alias("first")).select("first.key"))
+    extra = groups.select("key").join(kept, "key", "left_anti").checkpoint()
+    return keyed.join(bounded_broadcast(extra), "key", "left_anti").select("row.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data, and words that reveal it, by their kind; updates n_chars."""
-    text = sanitise.masked(F.col("text"), F.col("spans"))
-    clean = sanitise.find_personal_data(docs).withColumn("text", text)
+    # The other columns travel as one, so none can clash with those that the search adds.
+    found = sanitise.find_personal_data(docs.select("text", F.struct(*docs.columns).alias("row")))
+    clean = found.select("row", sanitise.masked(F.col("text"), F.col("spans")).alias("text"))
+    changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.select(docs.columns)
+        changed["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return clean.select(*(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
