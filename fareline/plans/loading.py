@@ -128,6 +128,13 @@ def pickup_months(rows: DataFrame) -> list[str | None]:
     return [r[0] for r in rows.select(MONTH_PARTITION).distinct().collect()]
 
 
+def in_pickup_months(months: list[str | None]) -> Column:
+    """Rows of the given pickup months, as a static filter on the raw table's partitions."""
+    dated = [m for m in months if m is not None]
+    chosen = F.col(MONTH_PARTITION).isin(dated) if dated else F.lit(False)
+    return chosen | F.col(MONTH_PARTITION).isNull() if len(dated) < len(months) else chosen
+
+
 def merge_insert_only(spark: SparkSession, batch: DataFrame, raw_path: str,
                       svc: TripService, months: list[str | None] | None = None,
                       unfinished: list[str] | None = None) -> None:
@@ -146,12 +153,7 @@ def merge_insert_only(spark: SparkSession, batch: DataFrame, raw_path: str,
     """
     if months is None:
         months = pickup_months(batch)
-    target = spark.read.schema(raw_table_schema(svc)).parquet(raw_path)
-    dated = [m for m in months if m is not None]
-    in_months = F.col(MONTH_PARTITION).isin(dated) if dated else F.lit(False)
-    if len(dated) < len(months):
-        in_months = in_months | F.col(MONTH_PARTITION).isNull()
-    target = target.where(in_months)
+    target = spark.read.schema(raw_table_schema(svc)).parquet(raw_path).where(in_pickup_months(months))
     left_behind = target.where(F.col("filename").isin(unfinished or []))
     if unfinished and not left_behind.isEmpty():
         left_behind = left_behind.select(*svc.raw_schema.names, MONTH_PARTITION).checkpoint()

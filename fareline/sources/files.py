@@ -7,10 +7,19 @@ import posixpath
 import re
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    DataType,
+    DecimalType,
+    IntegralType,
+    LongType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from fareline.functions.columns import strict_cast
 from fareline.schemas import BY_NAME_TYPES
@@ -153,6 +162,64 @@ def read_parquet_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.parquet(*paths)
 
 
+def parquet_schemas(spark: SparkSession, paths: list[str], parallel: int = 32) -> dict[str, str]:
+    """The schema, as text, of each Parquet file that ``paths`` name, match or hold.
+
+    Only the files' footers are read, ``parallel`` at a time and without a Spark job.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    parquet = jvm.org.apache.parquet.hadoop
+
+    def schema(path: str) -> str:
+        reader = parquet.ParquetFileReader.open(
+            parquet.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(path), conf))
+        try:
+            return reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
+
+    files = sorted({path for pattern in paths for path in matching_files(spark, pattern)})
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        return dict(zip(files, pool.map(schema, files)))
+
+
+def _conformed(held: StructField | None, want: StructField) -> Column:
+    if held is None:
+        return F.lit(None).cast(want.dataType)
+    if held.dataType == want.dataType:
+        return F.col(f"`{held.name}`")          # left bare, so that filters reach the file
+    if isinstance(held.dataType, IntegralType) and isinstance(want.dataType, LongType):
+        return F.col(f"`{held.name}`").cast(want.dataType)
+    return _typed(held.name, want.dataType)
+
+
+def read_parquet_by_name(spark: SparkSession, paths: list[str], schema: StructType,
+                         file_name_col: str | None = None) -> DataFrame:
+    """Read Parquet files whose columns differ in type, spelling, order or number as one table.
+
+    Columns are matched by name in any case and converted to the types of ``schema``. A value that
+    its type cannot hold, such as 1.5 in a whole-number column, is an error rather than a NULL. A
+    column that a file lacks is NULL in its rows, and columns that ``schema`` does not name are left
+    out. Files of one form are scanned together, so the plan grows with the forms, not the files.
+    With ``file_name_col``, each row also carries the base name of its file.
+    """
+    forms: dict[str, list[str]] = defaultdict(list)
+    for path, form in parquet_schemas(spark, paths).items():
+        forms[form].append(path)
+    if not forms:
+        raise FileNotFoundError(f"no Parquet files at {paths}")
+    parts = []
+    for files in forms.values():
+        part = spark.read.parquet(*files)
+        held = {field.name.lower(): field for field in part.schema.fields}
+        columns = [_conformed(held.get(want.name.lower()), want).alias(want.name)
+                   for want in schema.fields]
+        if file_name_col:
+            columns.append(F.col("_metadata.file_name").alias(file_name_col))
+        parts.append(part.select(*columns))
+    return reduce(DataFrame.unionAll, parts)
+
+
 def _path_pattern(glob: str) -> str:
     """A regular expression for the file paths that a glob of *, ?, [a-c] and {a,b} matches, or the
     files of a folder it matches."""

@@ -91,6 +91,13 @@ def input_version(spark: SparkSession, path: str) -> str:
     return f"{len(files)}-{zlib.crc32(repr(files).encode()):08x}"
 
 
+def partition_files(spark: SparkSession, path: str) -> list[tuple[str, str, int]]:
+    """The data files of a table stored by one partition column: partition folder, name and bytes."""
+    return sorted((status.getPath().getParent().getName(), status.getPath().getName(), status.getLen())
+                  for status in _statuses(spark, path)
+                  if "=" in status.getPath().getParent().getName())
+
+
 def application_key(spark: SparkSession) -> str:
     """Identifies the running Spark application, for results reused within it."""
     return spark.conf.get("spark.app.id", None) or str(id(spark))
