@@ -122,8 +122,8 @@ def fit_languages(labelled: DataFrame, per_language: int = 500) -> LanguageModel
 def predict_language(text: Column, model: LanguageModel) -> Column:
     """A struct of ``lang_pred`` and ``score`` (0 to 1) for every whole text.
 
-    A text that is null or has no letter gives ``und`` with score 0, as does every text if the
-    model has seen no language.
+    A text that is null or has no letter gives ``und`` with score 0. If the model has seen no language,
+    all others give null with score 0.
     """
     choices = [model.family, *model.languages]
     weights = np.concatenate([choice.weights for choice in choices], axis=1)
@@ -155,7 +155,8 @@ def predict_language(text: Column, model: LanguageModel) -> Column:
             [pa.array(names, pa.string()), pa.array(np.concatenate(scores))],
             names=["lang_pred", "score"])
 
-    unknown = F.struct(F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
-    if not model.family.options:
-        return unknown
-    return F.when(text.rlike(r"\p{L}"), predict(text)).otherwise(unknown)
+    def unsure(name: str | None) -> Column:
+        return F.struct(F.lit(name).cast("string").alias("lang_pred"), F.lit(0.0).alias("score"))
+
+    found = predict(text) if model.family.options else unsure(None)
+    return F.when(text.rlike(r"\p{L}"), found).otherwise(unsure("und"))

@@ -21,7 +21,7 @@ from fareline.llm.learning import bounded_sample
 from fareline.llm.shingles import band_hashes, shingle_sets, signatures
 
 _SENTENCE_END = np.isin(np.arange(256), list(b".!?\n"))
-_LONGEST = 256                  # words; a longer sentence is tagged in stretches of this length
+_STRETCH = 256                  # words; longer sentences are worked on in linked stretches of this length
 
 
 class ToxicityModel(NamedTuple):
@@ -40,8 +40,6 @@ def _sentences(words: Words) -> np.ndarray:
     text = np.repeat(np.arange(len(words.offsets) - 1), np.diff(words.offsets))
     new = np.ones(count, dtype=bool)
     new[1:] = (ended[1:] != ended[:-1]) | (text[1:] != text[:-1])
-    first = np.flatnonzero(new)
-    new |= (np.arange(count) - np.repeat(first, np.diff(np.append(first, count)))) % _LONGEST == 0
     return np.append(np.flatnonzero(new), count)
 
 
@@ -53,23 +51,65 @@ def _emissions(words: np.ndarray, weights: np.ndarray, hashes: np.ndarray) -> np
     return np.where(words[at] == hashes, at, len(words))
 
 
+def _in_step(begins: np.ndarray, ends: np.ndarray, first: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """From word ``first`` on, the next word of every stretch that has one; longest stretches first."""
+    lengths = ends - begins
+    for step in range(first, int(lengths[0]) if len(lengths) else 0):
+        active = slice(np.searchsorted(-lengths, -step, side="left"))
+        yield active, begins[active] + step
+
+
+def _forward(scores: np.ndarray, cuts: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Log-odds of the tag toxic at every word, given the words before it in its sentence.
+
+    All sentences advance in step. To keep the steps few, those above ``_STRETCH`` words are cut into
+    stretches. What a stretch does to either tag before it is worked out first, then passed along the
+    sentence, so the result is that of one unbroken chain.
+    """
+    (stay, enter), (leave, remain) = transitions
+
+    def move(before: np.ndarray) -> np.ndarray:
+        return np.logaddexp(enter, remain + before) - np.logaddexp(stay, leave + before)
+
+    def advance(begins: np.ndarray, ends: np.ndarray) -> None:
+        for _, at in _in_step(begins, ends, 1):
+            forward[at] += move(forward[at - 1])
+
+    forward = scores.copy()
+    pieces = -(-np.diff(cuts) // _STRETCH)
+    place = ragged_indexes(np.zeros_like(pieces), pieces)
+    begins = np.repeat(cuts[:-1], pieces) + place * _STRETCH
+    ends = np.minimum(begins + _STRETCH, np.repeat(cuts[1:], pieces))
+    order = np.argsort(begins - ends, kind="stable")
+    place, begins, ends = place[order], begins[order], ends[order]
+    head = place == 0
+    advance(begins[head], ends[head])
+    if head.all():
+        return forward
+
+    place, begins, ends = place[~head], begins[~head], ends[~head]
+    paths = np.full((2, 2, len(begins)), -np.inf)       # [tag before, tag at the end, stretch]
+    paths[0, 0] = paths[1, 1] = 0
+    for active, at in _in_step(begins, ends, 0):
+        clean, toxic = paths[:, 0, active], paths[:, 1, active]
+        paths[:, :, active] = np.stack([np.logaddexp(clean + stay, toxic + leave), np.logaddexp(
+            clean + enter, toxic + remain) + scores[at]], axis=1)
+    last = forward.copy()                               # right at the last word of finished stretches
+    by_place = np.argsort(place, kind="stable")
+    for own in np.split(by_place, np.flatnonzero(np.diff(place[by_place])) + 1):
+        before = last[begins[own] - 1]
+        clean, toxic = np.logaddexp(paths[0][:, own], before + paths[1][:, own])
+        last[ends[own] - 1] = toxic - clean
+    forward[begins] += move(last[begins - 1])
+    advance(begins, ends)
+    return forward
+
+
 def _messages(scores: np.ndarray, cuts: np.ndarray,
               transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Forward and backward log-odds of the tag toxic at every word, all sentences in step."""
-    (stay, enter), (leave, remain) = transitions
-    order = np.argsort(-np.diff(cuts), kind="stable")
-    starts, stops = cuts[:-1][order], cuts[1:][order]
-    lengths = stops - starts
-    forward, backward = scores.copy(), np.zeros(len(scores))
-    for step in range(1, int(lengths[0]) if len(lengths) else 0):
-        active = np.searchsorted(-lengths, -step, side="left")
-        at = starts[:active] + step
-        before = forward[at - 1]
-        forward[at] += np.logaddexp(enter, remain + before) - np.logaddexp(stay, leave + before)
-        at = stops[:active] - step
-        after = scores[at] + backward[at]
-        backward[at - 1] = np.logaddexp(leave, remain + after) - np.logaddexp(stay, enter + after)
-    return forward, backward
+    """Forward and backward log-odds of the tag toxic at every word; their sum is its marginal."""
+    back = _forward(scores[::-1], len(scores) - cuts[::-1], transitions.T)[::-1]
+    return _forward(scores, cuts, transitions), back - scores
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:

@@ -264,6 +264,16 @@ def test_language_stage_keeps_unlabelled_texts(spark):
     assert [r.doc_id for r in kept] == [3, 4, 5, 6, 7, 9]
 
 
+def test_language_stage_fills_in_missing_languages(spark):
+    rng = random.Random(4)
+    english, german = "the and of with house water".split(), "der und nicht mit haus wasser".split()
+    rows = [(i, " ".join(rng.choices(german if i % 2 else english, k=20)),
+             None if i < 10 else "de" if i % 2 else "en") for i in range(80)]
+    docs = spark.createDataFrame([*rows, (80, "...", "en")], TEXT + ", lang string")
+    kept = dict(corpus_pipeline.STAGES)["language"](spark, docs, "").collect()
+    assert {r.doc_id: r.lang for r in kept} == {i: "de" if i % 2 else "en" for i in range(80)}
+
+
 def test_near_duplicate_stage_keeps_one_row_of_each_group(spark):
     rng = random.Random(9)
     copied, unique, nameless = (words(rng, 40) for _ in range(3))
