@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-Five stages: drop documents without a letter, which are in no language, drop toxic ones, keep one
+Five stages: identify languages and drop documents that are in none, drop toxic ones, keep one
 document of each group of near-duplicates, mask personal data, and pack the rest into token
 sequences. Each stage takes (spark, docs, tables_dir) and works on all that the one before kept; its
 result is written as Parquet and read again, so a lost executor never repeats an earlier stage. All
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fareline.llm import sanitise
 from fareline.llm.flat import limit_batches
+from fareline.llm.language import fit_languages, predict_language
 from fareline.llm.neardup import near_duplicates
 from fareline.llm.packing import pack_documents
 from fareline.llm.queries import tokenizer_file
@@ -22,13 +23,16 @@ from fareline.operators.joins import bounded_broadcast
 from fareline.storage import fresh_location, table_path
 
 
-def drop_without_letters(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose text is null or has no letter, so that no language can be told.
+def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents in no language, and state the language of those that state none.
 
-    The letters alone decide, whether or not documents state a language. The classifier has no say:
-    it scores short texts in a language it knows as low as random letters.
+    The classifier learns from the documents that state theirs. It rejects null texts and texts without
+    a letter. Its score rejects none, because clean short texts score as low as random letters. Where no
+    document states a language, none is filled in.
     """
-    return docs.where(F.col("text").rlike(r"\p{L}"))
+    limit_batches(spark)
+    language = predict_language(F.col("text"), fit_languages(docs))["lang_pred"]
+    return docs.where(~language.eqNullSafe("und")).withColumn("lang", F.coalesce("lang", language))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -76,7 +80,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 STAGES = [
-    ("language", drop_without_letters),
+    ("language", identify_languages),
     ("toxicity", drop_toxic),
     ("near_duplicates", drop_near_duplicates),
     ("personal_data", mask_personal_data),
