@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.flat import slices_by_size, text_bytes
-from fareline.llm.learning import bounded_sample, fit_linear_svm
+from fareline.llm.learning import bounded_sample, fit_in_task, fit_linear_svm
 
 #: Languages by family (ISO 639-1); a language that is not listed is a family of its own.
 FAMILIES = {
@@ -96,11 +96,22 @@ class LanguageModel(NamedTuple):
     languages: list[Choice]     # in the order of ``family.options``
 
 
+def _fit_model(table: pa.Table) -> LanguageModel:
+    labels = np.array(table["lang"].to_pylist(), dtype=object)
+    features = table["features"].combine_chunks()
+    features = np.frombuffer(features.buffers()[2] or b"", np.float32, len(features) * _BUCKETS)
+    features = features.reshape(-1, _BUCKETS)
+    families = np.array([_FAMILY_OF.get(label, label) for label in labels], dtype=object)
+    family = _fit_choice(features, families)
+    return LanguageModel(family, [_fit_choice(features[families == f], labels[families == f])
+                                  for f in family.options])
+
+
 def fit_languages(labelled: DataFrame, per_language: int = 500) -> LanguageModel:
     """Learn from the columns ``text`` and ``lang``.
 
-    Fits on about ``per_language`` whole texts of each language, whatever the size of the table;
-    only their trigram shares reach the driver. Rows where either column is null take no part.
+    Fits on about ``per_language`` whole texts of each language, whatever the size of the table. One task
+    gathers their trigram shares. Rows where either column is null take no part.
     """
     @F.arrow_udf("binary")
     def share(texts: pa.Array) -> pa.Array:
@@ -108,15 +119,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 500) -> LanguageModel
 
     rows = bounded_sample(labelled.select("text", "lang").where("text is not null"), "lang",
                           per_language)
-    table = rows.select("lang", share("text").alias("features")).toArrow()
-    labels = np.array(table["lang"].to_pylist(), dtype=object)
-    features = table["features"].combine_chunks()
-    features = np.frombuffer(features.buffers()[2] or b"", np.float32, len(features) * _BUCKETS)
-    features = features.reshape(-1, _BUCKETS)
-    families = np.array([_FAMILY_OF.get(label, label) for label in labels], dtype=object)
-    family = _fit_choice(features, families)
-    return LanguageModel(family, [_fit_choice(features[families == f], labels[families == f])
-                                  for f in family.options])
+    return fit_in_task(rows.select("lang", share("text").alias("features")), _fit_model)
 
 
 def predict_language(text: Column, model: LanguageModel) -> Column:

@@ -2,11 +2,34 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import TypeVar
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+Model = TypeVar("Model")
+
+
+def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], Model]) -> Model:
+    """Fit a model on a bounded sample within one task, so that only the model reaches the driver.
+
+    The rows are sorted first: the model does not depend on the order in which they arrive.
+    """
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = list(batches)
+        if rows:
+            yield pa.record_batch([pa.array([pickle.dumps(fit(pa.Table.from_batches(rows)))])], ["model"])
+
+    found = (sample.repartition(1).sortWithinPartitions(*sample.columns)
+             .mapInArrow(train, "model binary").collect())
+    return pickle.loads(found[0].model) if found else fit(sample.limit(0).toArrow())
+
+
 def bounded_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
     """About ``per_label`` rows of each label (all, if fewer), chosen by a hash of the whole row.
 

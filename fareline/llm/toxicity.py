@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.flat import NOT_ALPHANUMERIC, Words, hashed_words, ragged_indexes
-from fareline.llm.learning import bounded_sample
+from fareline.llm.learning import bounded_sample, fit_in_task
 from fareline.llm.shingles import band_hashes, shingle_sets, signatures
 
 _SENTENCE_END = np.isin(np.arange(256), list(b".!?\n"))
@@ -197,17 +197,8 @@ def _calibrate(odds: np.ndarray, toxic: np.ndarray, prior: float) -> tuple[float
     return max(float(line[0]), 0.0), float(line[1] + logit[0] - logit[1])
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, per_label: int = 2000) -> ToxicityModel:
-    """Learn from ``documents`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
-
-    Fits on about ``per_label`` labelled documents of each kind, read whole by the driver, however
-    large the tables are. Null labels and texts take no part.
-    """
-    labels = labels.select("doc_id", "toxic").where("toxic in (0, 1) and doc_id is not null")
-    counts = {row.toxic: row["count"] for row in labels.groupBy("toxic").count().collect()}
-    chosen = bounded_sample(labels, "toxic", per_label)
-    table = (documents.where("text is not null").select("doc_id", "text")
-            .join(F.broadcast(chosen), "doc_id").select("text", "toxic").toArrow())
+def _fit_model(table: pa.Table, share: float) -> ToxicityModel:
+    """Fit on texts with their labels, where ``share`` of all labels say toxic."""
     rows = table.filter(pa.array(_without_copies(table["text"].combine_chunks()))) if len(
         table) else table
     toxic = np.array(rows["toxic"].to_pylist(), dtype=np.float64)
@@ -233,8 +224,22 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, per_label: int = 2000)
 
     forward, backward = _messages(weights[kind], cuts, transitions)
     odds = _any_toxic(_sigmoid(forward + backward), np.append(0, np.cumsum(lengths)))
-    return ToxicityModel(known, weights, transitions,
-                         _calibrate(odds, toxic, counts[1] / (counts[0] + counts[1])))
+    return ToxicityModel(known, weights, transitions, _calibrate(odds, toxic, share))
+
+
+def fit_toxicity(documents: DataFrame, labels: DataFrame, per_label: int = 2000) -> ToxicityModel:
+    """Learn from ``documents`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
+
+    Fits on about ``per_label`` labelled documents of each kind, read whole by one task, however large
+    the tables are. Null labels and texts take no part.
+    """
+    labels = labels.select("doc_id", "toxic").where("toxic in (0, 1) and doc_id is not null")
+    counts = {row.toxic: row["count"] for row in labels.groupBy("toxic").count().collect()}
+    chosen = bounded_sample(labels, "toxic", per_label)
+    sample = documents.where("text is not null").select("doc_id", "text").join(
+        F.broadcast(chosen), "doc_id").select("text", "toxic")
+    share = counts.get(1, 0) / max(1, sum(counts.values()))
+    return fit_in_task(sample, lambda table: _fit_model(table, share))
 
 
 def _spans(words: Words, chance: np.ndarray) -> Iterator[list[tuple[int, int]]]:
