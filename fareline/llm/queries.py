@@ -125,9 +125,12 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(
             ":", sanitise.kind_name(span), span["start"], span["end"])), ",")
 
+    def count(kind: int) -> Column:
+        # A function of two parameters would receive the position in the array as its second one.
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("bigint")
+
     term = sanitise.KINDS.index("term")
-    counts = [F.size(F.filter("spans", lambda span, kind=kind: span["kind"] == kind))
-              .cast("bigint").alias(f"n_{name}") for kind, name in enumerate(sanitise.KINDS[:term])]
+    counts = [count(kind).alias(f"n_{name}") for kind, name in enumerate(sanitise.KINDS[:term])]
     base = F.filter("spans", lambda span: span["kind"] != term)
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))

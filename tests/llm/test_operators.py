@@ -18,7 +18,7 @@ from fareline.llm.forest_search import nearest
 from fareline.llm.language import fit_languages, predict_language
 from fareline.llm.neardup import near_duplicates
 from fareline.llm.packing import pack_documents
-from fareline.llm.queries import resampled_documents, tokenizer_file
+from fareline.llm.queries import personal_data, resampled_documents, tokenizer_file
 from fareline.llm.resampling import kth_largest, resample
 from fareline.llm.toxicity import fit_toxicity, toxicity
 
@@ -192,6 +192,14 @@ def test_personal_data_and_revealing_words(spark):
     assert all(r.clean == r.text for r in found[6:])
 
 
+def test_personal_data_is_counted_by_kind(spark, scratch):
+    # Made-up addresses, card and phone numbers.
+    rows = [(1, "10.0.0.1 and 10.0.0.2, +1 (555) 010-9999"), (2, "a@b.example, 4111 1111 1111 1111"), (3, None)]
+    spark.createDataFrame(rows, TEXT).write.parquet(f"{scratch}/documents.parquet")
+    found = personal_data(spark, scratch).orderBy("doc_id").collect()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in found] == [(0, 2, 0, 1), (1, 0, 1, 0), (0, 0, 0, 0)]
+
+
 def test_revealing_words_far_from_an_address_count_whole(spark):
     # Made-up name and address; the name begins 68 characters before the address.
     rows = [(i, f"Quillerando {('y' * (i + 3)).ljust(55, '.')} zed@corp.example.org") for i in range(6)]
