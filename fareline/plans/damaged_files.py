@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 
 from fareline.plans.loading import (
     ensure_raw_table,
-    first_file_rows,
     keyed_batch,
     loaded_files,
     merge_insert_only,
-    pickup_months,
     read_raw_table,
     record_loaded,
 )
@@ -75,7 +73,7 @@ def load_damaged_files(spark: SparkSession, csv_paths: list[str], raw_path: str,
         lines.groupBy("filename").agg(F.count(F.lit(1)).alias("file_rows")) \
             .coalesce(1).write.mode("append").parquet(f"{aside_path}/files")
         readable = lines.where(line.isNull()).drop("damaged_line")
-        merge_insert_only(spark, first_file_rows(readable), raw_path, svc, pickup_months(readable), list(todo))
+        merge_insert_only(spark, readable, raw_path, svc, list(todo))
         record_loaded(spark, raw_path, list(todo))
 
     # A repeated run may have counted a file twice, with the same result.

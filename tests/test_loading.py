@@ -3,10 +3,12 @@
 import gzip
 import hashlib
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from fareline.plans import loading
 from fareline.plans.loading import (
     fingerprint_conflicts,
     load_audit,
@@ -209,3 +211,18 @@ def test_conflicts_treat_negative_zero_as_zero(spark):
     y = yellow(spark, {"extra": 0.0}, {"extra": -0.0}, {"extra": None})
     rows = fingerprint_conflicts(y, YELLOW).collect()
     assert [(r["rows"], r["variants"]) for r in rows] == [(3, 2)]
+
+
+def shuffles(df):
+    plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    return [line for line in plan.splitlines() if re.search(r"\bExchange\b", line)]
+
+
+def test_earliest_file_rows_take_one_shuffle_in_bounded_shares(spark, monkeypatch):
+    monkeypatch.setattr(loading, "ROWS_PER_SHARE", 3)
+    rows = [(f"{i % 10:032x}", "2019-01" if i % 10 < 7 else None, 201901 + i // 10 % 3, i) for i in range(60)]
+    batch = spark.createDataFrame(rows, "unique_row_id string, pickup_month string, __file_month int, n int")
+    first = loading.first_file_rows(batch)
+    assert len(shuffles(first)) == 1
+    assert sorted(r.n for r in first.collect()) == [*range(10), *range(30, 40)]
+    assert {r.unique_row_id for r in first.collect()} == {r[0] for r in rows}
