@@ -10,10 +10,16 @@ months they touch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareline.plans.loading import MONTH_PARTITION, fingerprint_columns, pickup_months
+from fareline.plans.loading import (
+    MONTH_PARTITION,
+    deal_by_month,
+    fingerprint_columns,
+    month_sizes,
+    pickup_months,
+)
 from fareline.schemas import YELLOW, TripService
 from fareline.sources.tables import ensure_table, read_table
 from fareline.storage import fresh_location
@@ -26,22 +32,23 @@ def current_versions(rows: DataFrame, svc: TripService) -> DataFrame:
 
     ``rows`` carries ``first_filename`` and ``revised``, as known so far. A trip counts as revised once
     two files hold different rows for it, file names aside. The order in which files are given does
-    not matter.
+    not matter. Rows are shuffled once, by pickup month and trip; all versions of a trip meet there.
     """
     content = [c for c in rows.columns if c not in ("filename", *HISTORY_COLUMNS)]
-    trip = F.struct(*fingerprint_columns(svc)).alias("__trip")
-    once = rows.groupBy(*content, "filename").agg(
+    dealt = deal_by_month(rows, month_sizes(rows), *fingerprint_columns(svc))
+    once = dealt.groupBy("__share", *content, "filename").agg(
         F.min("first_filename").alias("first_filename"), F.max("revised").alias("revised"))
     # Hashes skip NULLs, so which values are NULL is hashed as well.
     row_hash = F.xxhash64(*content, F.concat(*(F.col(c).isNull().cast("string") for c in content)))
-    files = once.groupBy(trip, "filename").agg(
-        F.bit_xor(row_hash).alias("rows_hash"), F.count(F.lit(1)).alias("rows"),
-        F.min("first_filename").alias("first_filename"), F.max("revised").alias("revised"))
-    latest = files.groupBy("__trip").agg(
-        F.max("filename").alias("__latest"), F.min("first_filename").alias("first_filename"),
-        (F.max("revised") | (F.min("rows_hash") != F.max("rows_hash"))
-         | (F.min("rows") != F.max("rows"))).alias("revised"))
-    return (once.drop(*HISTORY_COLUMNS).withColumn("__trip", trip).join(latest, "__trip")
+    trip = [MONTH_PARTITION, "__share", *fingerprint_columns(svc)]
+    versions, files = Window.partitionBy(*trip), Window.partitionBy(*trip, "filename")
+    return (once.withColumns({"__hash": F.bit_xor(row_hash).over(files), "__rows": F.count(F.lit(1)).over(files)})
+            .withColumns({
+                "__latest": F.max("filename").over(versions),
+                "first_filename": F.min("first_filename").over(versions),
+                "revised": F.max("revised").over(versions)
+                | (F.min("__hash").over(versions) != F.max("__hash").over(versions))
+                | (F.min("__rows").over(versions) != F.max("__rows").over(versions))})
             .where(F.col("filename") == F.col("__latest"))
             .select(*content, "filename", *HISTORY_COLUMNS))
 
@@ -66,7 +73,7 @@ def apply_trip_files(trips: DataFrame, path: str, svc: TripService = YELLOW) ->
     touched = F.col(MONTH_PARTITION).isin(pickup_months(new))
     # Saved first, because the months are written over the files they are read from.
     current = current_versions(stored.where(touched).unionByName(new), svc).checkpoint()
-    (current.hint("rebalance", MONTH_PARTITION).write.mode("overwrite")
+    (current.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_PARTITION).parquet(path))
     return read_current_trips(spark, path)
 

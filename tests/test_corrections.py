@@ -1,11 +1,12 @@
 """Trips that later files correct. All trips are made up."""
 
 import random
+import re
 from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from fareline.plans.corrections import apply_trip_files
+from fareline.plans.corrections import apply_trip_files, current_versions
 from fareline.plans.loading import fingerprint_columns
 from fareline.schemas import YELLOW
 from tests.rows import ts, yellow
@@ -58,3 +59,12 @@ def test_a_value_that_moves_between_columns_is_a_revision(spark, scratch):
                    {"extra": 0.5, "mta_tax": None, "filename": month(2)})
     row = apply_trip_files(trips, f"{scratch}/trips").first()
     assert (row.extra, row.revised, row.first_filename) == (0.5, True, month(1))
+
+
+def test_versions_of_a_trip_meet_in_one_shuffle(spark):
+    rows = yellow(spark, {}, {"filename": "yellow_tripdata_2019-02.csv", "tip_amount": 3.0}).selectExpr(
+        "*", "filename AS first_filename", "false AS revised", "'2019-01' AS pickup_month")
+    current = current_versions(rows, YELLOW)
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\bExchange\b", plan)) == 1
+    assert [(r.tip_amount, r.revised) for r in current.collect()] == [(3.0, True)]
