@@ -60,12 +60,12 @@ def replace_file(spark: SparkSession, new_path: str, other_paths: list[str], raw
     done = loaded_files(spark, raw_path)
     later = [path for path in other_paths if _table_name(path) in done and _table_name(path) > name]
     if later and not gone.isEmpty():
-        rows = rows.unionByName(_keyed(spark, later, svc).join(gone, "unique_row_id", "left_semi"))
+        rows = rows.unionByName(_keyed(spark, later, svc).where(in_pickup_months(months))
+                                .join(gone, "unique_row_id", "left_semi"))
 
     # Saved first, because the months are written over the files they are read from.
     rows = rows.checkpoint()
-    (first_file_rows(rows).select(*svc.raw_schema.names, MONTH_PARTITION)
-     .hint("rebalance", MONTH_PARTITION).write.mode("overwrite")
+    (first_file_rows(rows).select(*svc.raw_schema.names, MONTH_PARTITION).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_PARTITION).parquet(raw_path))
     # Months that have no row left are not part of that write.
     nothing = spark.createDataFrame([], svc.raw_schema)
