@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions.columns import file_month
 from fareline.operators.joins import add_lookup_columns, bounded_broadcast
+from fareline.plans.loading import MONTH_PARTITION, deal_by_month, month_sizes
 from fareline.plans.staging import run_stg_green_trips, run_stg_yellow_trips, trip_fact, zone_dimension
 from fareline.sources.tables import read_table
 
@@ -72,7 +73,10 @@ def peak_trips_in_progress(yellow: DataFrame, green: DataFrame) -> DataFrame:
     each day then starts from the trips that earlier days left under way, so days are counted
     side by side and only one row per day takes part in the sum over all days.
     """
-    trips = _trips_of_both(yellow, green).distinct().where("dropoff > pickup")
+    trips = _trips_of_both(yellow, green).where("dropoff > pickup").withColumn(
+        MONTH_PARTITION, F.date_format("pickup", "yyyy-MM"))
+    # Dealt out first, so that no task has to remember all trips of a large file to drop repeats.
+    trips = deal_by_month(trips, month_sizes(trips), "pickup").distinct()
     changes = (trips.select("service", F.inline(F.array(
         F.struct(F.col("pickup").alias("at"), F.lit(1).alias("change")),
         F.struct(F.col("dropoff").alias("at"), F.lit(-1).alias("change")))))
