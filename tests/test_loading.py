@@ -226,3 +226,15 @@ def test_earliest_file_rows_take_one_shuffle_in_bounded_shares(spark, monkeypatc
     assert len(shuffles(first)) == 1
     assert sorted(r.n for r in first.collect()) == [*range(10), *range(30, 40)]
     assert {r.unique_row_id for r in first.collect()} == {r[0] for r in rows}
+
+
+@pytest.mark.parametrize("few", [1_000_000, 0])
+def test_unseen_rows_shuffle_only_fingerprints_while_few_repeat(spark, monkeypatch, few):
+    monkeypatch.setattr(loading, "DEFAULT_BROADCAST_ROWS", few)
+    schema = "unique_row_id string, pickup_month string, __file_month int"
+    rows = [(f"{i % 10:032x}", "2019-01" if i % 10 < 7 else None, 201901 + i // 10 % 3, i) for i in range(60)]
+    batch = spark.createDataFrame(rows, f"{schema}, n int")
+    known = spark.createDataFrame([(f"{i:032x}", "2019-01", 0) for i in (2, 3, 77)], schema)
+    unseen = loading.unseen_rows(batch, known)
+    assert sorted(r.n for r in unseen.collect()) == sorted({*range(10), *range(30, 40)} - {2, 3, 32, 33})
+    assert len([line for line in shuffles(unseen) if "Broadcast" not in line]) == (0 if few else 1)
