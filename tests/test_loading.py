@@ -238,3 +238,14 @@ def test_unseen_rows_shuffle_only_fingerprints_while_few_repeat(spark, monkeypat
     unseen = loading.unseen_rows(batch, known)
     assert sorted(r.n for r in unseen.collect()) == sorted({*range(10), *range(30, 40)} - {2, 3, 32, 33})
     assert len([line for line in shuffles(unseen) if "Broadcast" not in line]) == (0 if few else 1)
+
+
+def test_audit_deals_fingerprints_out_before_counting_them(spark, scratch):
+    path = write(scratch, "yellow_tripdata_2019-01.csv", [A, A, B])
+    load_files(spark, [path], f"{scratch}/raw", YELLOW)
+    audit = load_audit(spark, {"yellow": [path]}, {"yellow": f"{scratch}/raw"})
+    plan = audit._jdf.queryExecution().executedPlan().toString().splitlines()
+    first = max(i for i, step in enumerate(plan) if "HashAggregate" in step and "__key" in step)
+    assert "Exchange" in plan[first + 1]
+    row = audit.first()
+    assert (row.file_rows, row.stored_rows, row.duplicate_rows) == (3, 3, 1)
