@@ -5,9 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fareline.plans.loading import read_raw_table
+from fareline.plans.loading import MONTH_PARTITION, deal_by_month, month_sizes, read_raw_table
 from fareline.plans.staging import (
-    FACT_COLUMNS, stage_green_trips, stage_yellow_trips, trip_fact, zone_dimension)
+    FACT_COLUMNS, stage_green_trips, stage_trips, stage_yellow_trips, trip_fact, zone_dimension)
 from fareline.plans.trip_warehouse import open_warehouse, refresh_trip_warehouse
 from fareline.schemas import GREEN, YELLOW
 from tests.rows import green, ts, yellow, zones
@@ -83,3 +83,14 @@ def test_names_move_to_the_warehouse_opened_last(spark, scratch):
     assert spark.table("trips_moved.fact_trips").count() == 1
     open_warehouse(spark, f"{scratch}/a", "trips_moved")
     assert spark.table("trips_moved.fact_trips").count() == 2
+
+
+def test_trips_dealt_by_month_are_staged_without_another_shuffle(spark):
+    trips = yellow(spark, *({"tpep_pickup_datetime": ts(2019, 1 + i % 2, 5, 8, i % 3), "fare_amount": float(i)}
+                            for i in range(12)))
+    rows = trips.withColumn(MONTH_PARTITION, F.date_format("tpep_pickup_datetime", "yyyy-MM"))
+    dealt = deal_by_month(rows, month_sizes(rows), "tpep_pickup_datetime").select(*trips.columns, "__share")
+    staged = stage_trips(dealt, YELLOW, dealt_by="__share")
+    plan = staged._jdf.queryExecution().executedPlan().toString()
+    assert len([step for step in plan.splitlines() if " Exchange" in step or "-Exchange" in step]) == 1
+    assert contents(staged) == contents(stage_yellow_trips(trips))
