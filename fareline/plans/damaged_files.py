@@ -20,6 +20,7 @@ from fareline.plans.loading import (
     record_loaded,
 )
 from fareline.schemas import YELLOW, TripService
+from fareline.storage import fresh_location
 
 SHORT, LONG, BAD_VALUE = "short", "long", "bad_value"
 
@@ -50,6 +51,13 @@ def read_damaged_lines(spark: SparkSession, aside_path: str) -> DataFrame:
     return spark.read.schema("line string, reason string, filename string").parquet(f"{aside_path}/lines")
 
 
+def _saved(rows: DataFrame) -> DataFrame:
+    """Rows stored for this run, so that files are parsed once; compressed, unlike a checkpoint."""
+    path = fresh_location(rows.sparkSession, "trip-lines")
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def load_damaged_files(spark: SparkSession, csv_paths: list[str], raw_path: str, aside_path: str,
                        svc: TripService = YELLOW) -> DataFrame:
     """Load monthly files, set their damaged lines aside under ``aside_path``, and report each file.
@@ -64,7 +72,7 @@ def load_damaged_files(spark: SparkSession, csv_paths: list[str], raw_path: str,
     listed = spark.createDataFrame([(name,) for name in todo], "filename string")
     todo = {name: path for name, path in todo.items() if name not in done}
     if todo:
-        lines = keyed_batch(read_trip_lines(spark, list(todo.values()), svc), svc).checkpoint()
+        lines = _saved(keyed_batch(read_trip_lines(spark, list(todo.values()), svc), svc))
         line = F.col("damaged_line")
         (lines.where(line.isNotNull())
          .select(line.alias("line"), damage(line, len(svc.source_columns)).alias("reason"), "filename")

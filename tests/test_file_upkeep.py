@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fareline.plans.damaged_files import load_damaged_files, read_damaged_lines
+from fareline.plans.damaged_files import _saved, load_damaged_files, read_damaged_lines
 from fareline.plans.loading import load_files, read_raw_table
 from fareline.plans.reissues import replace_file
 from fareline.schemas import YELLOW
@@ -130,3 +130,9 @@ def test_files_above_the_limit_stay_apart(spark, scratch):
     assert compact_partitions(spark, path, schema, max_bytes=size).first().files_after == 4
     after = compact_partitions(spark, path, schema, max_bytes=2 * size).first()
     assert after.day_rows == 4 and after.files_after < 4
+
+
+def test_lines_of_damaged_files_are_saved_compressed(spark, scratch):
+    saved = _saved(spark.range(3))
+    assert rows(saved) == rows(spark.range(3))
+    assert all(path.endswith(".zstd.parquet") for path in saved.inputFiles())
