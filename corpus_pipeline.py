@@ -32,7 +32,10 @@ def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """
     limit_batches(spark)
     language = predict_language(F.col("text"), fit_languages(docs))["lang_pred"]
-    return docs.where(~language.eqNullSafe("und")).withColumn("lang", F.coalesce("lang", language))
+    found = docs.select(F.struct("*").alias("row"), language.alias("language")).where(
+        "not language <=> 'und'")
+    return found.select(F.col("row").withField("lang", F.coalesce("row.lang", "language")).alias("row")) \
+        .select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

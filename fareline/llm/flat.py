@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 
 _BASE = 0x9E3779B97F4A7C15 | 1                      # odd, so it has an inverse modulo 2**64
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -91,6 +91,15 @@ def limit_batches(spark: SparkSession, rows: int = 1000) -> None:
         spark.conf.set(name, rows)
 
 
+def evaluated_once(function: Callable[..., Column]) -> Callable[..., Column]:
+    """A Python function that Spark does not work out again in filters on its result.
+
+    Spark moves such filters below a deterministic function and repeats it there, also those that it
+    derives from a join or ``inline``. Each task then computes everything twice, in two Python workers.
+    """
+    return function.asNondeterministic()
+
+
 class Words(NamedTuple):
     """Words of a slice of a batch; those of its row ``i`` are ``offsets[i]:offsets[i + 1]``."""
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.flat import slices_by_size, text_bytes
+from fareline.llm.flat import evaluated_once, slices_by_size, text_bytes
 from fareline.llm.learning import bounded_sample, fit_in_task, fit_linear_svm
 
 #: Languages by family (ISO 639-1); a language that is not listed is a family of its own.
@@ -132,6 +132,7 @@ def predict_language(text: Column, model: LanguageModel) -> Column:
     weights = np.concatenate([choice.weights for choice in choices], axis=1)
     cuts = np.cumsum([0, *(len(choice.pairs) for choice in choices)])
 
+    @evaluated_once
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
         data, offsets = text_bytes(texts)

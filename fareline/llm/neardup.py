@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.llm.components import connected_components
-from fareline.llm.flat import mix
+from fareline.llm.flat import evaluated_once, mix
 from fareline.llm.shingles import band_hashes, shingle_sets, signatures
 
 _BINS, _BAND_ROWS = 256, 6       # 42 bands: a pair at 0.8 is missed once in 300,000, at 0.85 never
@@ -60,6 +60,7 @@ def _sign(words: int) -> Column:
 
 
 def _full_sets(words: int) -> Column:
+    @evaluated_once
     @F.arrow_udf("struct<set_key: binary, hashes: binary>")
     def sets(texts: pa.Array) -> pa.Array:
         keys, packed = [], []

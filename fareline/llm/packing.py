@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from fareline.llm.bpe import load_bpe
+from fareline.llm.flat import evaluated_once
 
 _PIECES = "array<struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint>>"
 _FAN_IN = 8
@@ -36,6 +37,7 @@ def token_pieces(text: Column, tokenizer_file: str, capacity: int, end_id: int)
     """
     end = np.array([end_id], dtype="<u4").tobytes()
 
+    @evaluated_once
     @F.arrow_udf(_PIECES)
     def cut(texts: pa.Array) -> pa.Array:
         ids, offsets = load_bpe(tokenizer_file).encode(texts)

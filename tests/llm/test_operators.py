@@ -16,8 +16,8 @@ from fareline.llm.bpe import decode_ids, encode_text
 from fareline.llm.exact_search import exact_top_k
 from fareline.llm.forest_search import nearest
 from fareline.llm.language import fit_languages, predict_language
-from fareline.llm.neardup import near_duplicates
-from fareline.llm.packing import pack_documents
+from fareline.llm.neardup import _full_sets, near_duplicates
+from fareline.llm.packing import pack_documents, token_pieces
 from fareline.llm.queries import personal_data, resampled_documents, tokenizer_file
 from fareline.llm.resampling import kth_largest, resample
 from fareline.llm.toxicity import fit_toxicity, toxicity
@@ -282,6 +282,18 @@ def test_language_stage_fills_in_missing_languages(spark):
     assert {r.doc_id: r.lang for r in kept} == {i: "de" if i % 2 else "en" for i in range(80)}
 
 
+def test_python_works_once_on_each_text(spark, capsys):
+    docs = spark.createDataFrame([(i, f"water house {i}", "en" if i % 2 else "de") for i in range(9)],
+                                 TEXT + ", lang string")
+    pieces = docs.select(token_pieces(F.col("text"), tokenizer_file(), 512, 0).alias("pieces"))
+    sets = docs.select(_full_sets(5).alias("full")).select("full.*")
+    for rows in (dict(corpus_pipeline.STAGES)["language"](spark, docs, ""),
+                 pieces.select(F.inline("pieces")), sets.join(sets.limit(1).checkpoint(), "set_key")):
+        capsys.readouterr()
+        rows.explain()
+        assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_near_duplicate_stage_keeps_one_row_of_each_group(spark):
     rng = random.Random(9)
     copied, unique, nameless = (words(rng, 40) for _ in range(3))
